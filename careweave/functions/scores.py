@@ -29,13 +29,18 @@ def argmax(scores) -> Column:
     return (F.array_position(s, F.array_max(s)) - 1).cast("int")
 
 
-def top_k(scores, k: int) -> Column:
+def top_k(scores, k: int, ties: str = "high") -> Column:
     """The k highest scores as array<struct<score, idx>>, best first.
 
-    Among equal scores the higher index comes first.
+    Among equal scores the higher index comes first (``ties='high'``) or the
+    lower one (``ties='low'``).
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     s = _col(scores)
-    pairs = F.transform(s, lambda x, i: F.struct(x.cast("double").alias("score"), i.cast("int").alias("idx")))
-    return F.slice(F.sort_array(pairs, asc=False), 1, k)
+    if ties == "high":
+        pairs = F.transform(s, lambda x, i: F.struct(x.cast("double").alias("score"), i.cast("int").alias("idx")))
+        return F.slice(F.sort_array(pairs, asc=False), 1, k)
+    neg = F.transform(s, lambda x, i: F.struct((-x.cast("double")).alias("neg"), i.cast("int").alias("idx")))
+    best = F.slice(F.sort_array(neg, asc=True), 1, k)
+    return F.transform(best, lambda t: F.struct((-t["neg"]).alias("score"), t["idx"].alias("idx")))

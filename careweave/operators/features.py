@@ -309,49 +309,87 @@ def is_leaky(columns: list[str]) -> bool:
 
 CLINICAL_NUMERIC = ("AGE_BEGIN", "AGE_END", "NUM_SYMPTOMS", "NUM_SYMPTOMS_COMPUTED")
 
+# Compact layouts of the four presets: binary blocks, then numeric columns.
+PRESET_LAYOUT = {
+    "clinical": (("symptom", "demographic"), CLINICAL_NUMERIC),
+    "symptoms": (("symptom",), ()),
+    "by_exclusion": (("symptom", "careplan", "demographic"), ("NUM_SYMPTOMS", "NUM_SYMPTOMS_COMPUTED")),
+    "all_numeric": (("symptom", "careplan", "demographic"), SCALED_COLUMNS),
+}
+
 
 @dataclass
-class ClinicalDesign:
-    """The 'clinical' feature layout in compact form.
-
-    Feature order: symptom flags (vocabulary order), demographic dummies (each
-    attribute's values sorted, then its _nan), then AGE_BEGIN, AGE_END,
-    NUM_SYMPTOMS, NUM_SYMPTOMS_COMPUTED (min-max scaled). A row is encoded as
-    ``idx`` (positions of the binary features equal to 1) and ``num`` (the four
-    numbers), which is the same vector as the wide table's clinical columns
-    without materialising one column per token.
+class FeatureDesign:
+    """A preset's feature layout in compact form.
+
+    Features are the preset's binary blocks in order (symptom flags in
+    vocabulary order, plan flags in vocabulary order, demographic dummies with
+    each attribute's sorted values then its _nan), followed by its numeric
+    columns (min-max scaled). A row is encoded as ``idx`` (positions of the
+    binary features equal to 1) and ``num`` (the numbers): the same vector as
+    the wide table's columns, without one column per token.
     """
 
     vocab: Vocabulary
     dummies: Dummies
     stats: ColumnStats
+    preset: str = "clinical"
+
+    @property
+    def blocks(self):
+        return PRESET_LAYOUT[self.preset][0]
+
+    @property
+    def numeric(self):
+        return PRESET_LAYOUT[self.preset][1]
+
+    def block_names(self, block: str) -> list[str]:
+        if block == "demographic":
+            return self.dummies.names()
+        return self.vocab.features(block)
 
     @property
     def names(self) -> list[str]:
-        return self.vocab.features("symptom") + self.dummies.names() + list(CLINICAL_NUMERIC)
+        out = []
+        for b in self.blocks:
+            out += self.block_names(b)
+        return out + list(self.numeric)
 
     @property
     def n_binary(self) -> int:
-        return len(self.vocab.symptoms) + len(self.dummies.names())
+        return sum(len(self.block_names(b)) for b in self.blocks)
 
     @property
     def dim(self) -> int:
-        return self.n_binary + len(CLINICAL_NUMERIC)
+        return self.n_binary + len(self.numeric)
+
+    def with_preset(self, preset: str) -> "FeatureDesign":
+        return FeatureDesign(self.vocab, self.dummies, self.stats, preset)
 
     def encode(self, records: DataFrame, keep=("PATIENT", "PATHOLOGY", "CAREPLAN_LIST")) -> DataFrame:
         scaled = apply_min_max(records, self.stats)
-        sym_idx = token_indices("SYMPTOM_LIST", self.vocab.symptoms)
-        demo_idx = self.dummies.indices(offset=len(self.vocab.symptoms))
+        parts, offset = [], 0
+        for b in self.blocks:
+            if b == "demographic":
+                parts.append(self.dummies.indices(offset=offset))
+            else:
+                idx = token_indices(KIND_LIST[b], self.vocab.tokens(b))
+                parts.append(F.transform(idx, lambda i: i + F.lit(offset)))
+            offset += len(self.block_names(b))
+        idx = F.concat(*parts) if parts else F.array().cast("array<int>")
         return scaled.select(
             *[c for c in keep if c in records.columns],
-            F.concat(sym_idx, demo_idx).alias("idx"),
-            F.array(*[F.col(c).cast("double") for c in CLINICAL_NUMERIC]).alias("num"),
+            idx.alias("idx"),
+            F.array(*[F.col(c).cast("double") for c in self.numeric]).cast("array<double>").alias("num"),
         )
 
 
-def fit_clinical_design(records: DataFrame) -> ClinicalDesign:
+ClinicalDesign = FeatureDesign
+
+
+def fit_clinical_design(records: DataFrame, preset: str = "clinical") -> FeatureDesign:
     """Vocabulary, demographic values and min-max statistics of a record table."""
-    return ClinicalDesign(Vocabulary.from_records(records), Dummies.from_records(records), fit_min_max(records))
+    return FeatureDesign(Vocabulary.from_records(records), Dummies.from_records(records), fit_min_max(records), preset)
 
 
 def kernel_gamma(encoded: DataFrame, dim: int) -> DataFrame:
