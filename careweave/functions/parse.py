@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from careweave.functions.text import strip_ws
+from careweave.functions.text import WS_CLASS, strip_ws
 
 # A decimal number with optional sign, point and exponent (no 'd'/'f' suffix,
 # no 'NaN' or 'Infinity').
@@ -28,14 +28,16 @@ def to_number(c) -> Column:
     return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
 
 
-def parse_symptoms(c) -> Column:
+def parse_symptoms(c, stripped: bool = False) -> Column:
     """Turn a raw SYMPTOMS cell into a list of lower-case tokens.
 
     Null, blank and 'nan' give []. A flat list literal gives its items as text;
     otherwise the cell is split on ';' when present, else on ','. Tokens are
     stripped and lower-cased, empty ones dropped; order and repeats are kept.
+    Pass ``stripped=True`` when the column already had white space removed
+    (a prior projection), so the strip runs once per cell.
     """
-    s = strip_ws(c)
+    s = (F.col(c) if isinstance(c, str) else c) if stripped else strip_ws(c)
     empty = F.array().cast("array<string>")
     items = F.regexp_extract_all(s, F.lit(LIST_ITEM_PATTERN), 1)
     literal_tokens = F.transform(
@@ -49,8 +51,14 @@ def parse_symptoms(c) -> Column:
             .otherwise(x.try_cast("double").cast("string"))
         ),
     )
-    split_tokens = F.when(s.contains(";"), F.split(s, ";", -1)).otherwise(F.split(s, ",", -1))
-    raw = F.when(s.rlike(LIST_LITERAL_PATTERN), literal_tokens).otherwise(split_tokens)
-    cleaned = F.transform(raw, lambda t: F.lower(strip_ws(t)))
-    tokens = F.filter(cleaned, lambda t: t != F.lit(""))
+    # Delimited cells: lower-case the whole cell and drop white space around the
+    # delimiter, so every piece comes out already stripped (the cell's own ends
+    # were stripped above); no per-token regex is needed.
+    low = F.lower(s)
+    semi = F.split(F.regexp_replace(low, rf"{WS_CLASS}*;{WS_CLASS}*", ";"), ";", -1)
+    comma = F.split(F.regexp_replace(low, rf"{WS_CLASS}*,{WS_CLASS}*", ","), ",", -1)
+    split_tokens = F.filter(F.when(low.contains(";"), semi).otherwise(comma), lambda t: t != F.lit(""))
+    literal = F.filter(F.transform(literal_tokens, lambda t: F.lower(strip_ws(t))), lambda t: t != F.lit(""))
+    is_literal = (F.substring(s, 1, 1) == F.lit("[")) & s.rlike(LIST_LITERAL_PATTERN)
+    tokens = F.when(is_literal, literal).otherwise(split_tokens)
     return F.when(s.isNull() | (s == "") | (F.lower(s) == "nan"), empty).otherwise(tokens)

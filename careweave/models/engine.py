@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careweave.session import ship_package
+
 
 def dense_batch(batch: pa.RecordBatch, n_binary: int, n_numeric: int) -> np.ndarray:
     """Rows of a batch as a dense float matrix: 1 at ``idx`` positions, then ``num``."""
@@ -55,6 +57,8 @@ def partition_sums(df: DataFrame, fn, length: int, fan_in: int = 64) -> np.ndarr
     executors, so the driver receives at most ``fan_in`` vectors.
     """
 
+    ship_package(df.sparkSession)
+
     def per_partition(it):
         acc = np.zeros(length, dtype=np.float64)
         for batch in it:

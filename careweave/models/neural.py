@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careweave.session import ship_package
 from careweave.models.engine import Adam, Flat, column, dense_batch, multi_hot, partition_sums
 
 
@@ -186,6 +187,7 @@ def train_averaged(train: DataFrame, spec: NetSpec, epochs: int = 25, batch_size
     history = []
     L = flat.length
     cols = ["idx", "num", "y"] + (["plans"] if spec.n_plans else [])
+    ship_package(spark)
     for epoch in range(1, epochs + 1):
         bc = spark.sparkContext.broadcast((theta, m, v, t))
 
@@ -233,6 +235,7 @@ def score(df: DataFrame, spec: NetSpec, params: dict, keep: list[str]) -> DataFr
     from pyspark.sql import types as T
 
     spark = df.sparkSession
+    ship_package(spark)
     bc = spark.sparkContext.broadcast(params)
     fields = [f for f in df.select(*keep).schema.fields]
     out_schema = T.StructType(

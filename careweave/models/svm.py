@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from careweave.session import ship_package
 from careweave.models.engine import Adam, column, dense_batch, partition_sums
 
 
@@ -263,6 +264,7 @@ def fit_temperature(df: DataFrame, model: StackedSvm, slot: int, grid=(0.25, 0.5
 def score(df: DataFrame, model: StackedSvm, slot: int, keep: list[str], probabilities: bool = False) -> DataFrame:
     """Adds ``class_scores`` (margins, or calibrated probabilities) for one slot."""
     spark = df.sparkSession
+    ship_package(spark)
     bc = spark.sparkContext.broadcast(model)
     schema = T.StructType(list(df.select(*keep).schema.fields) + [T.StructField("class_scores", T.ArrayType(T.DoubleType()))])
     a = model.temperature.get(slot, 1.0)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careweave.functions.parse import parse_symptoms, to_number
-from careweave.functions.text import clean_id, clean_text, is_routine
+from careweave.functions.text import clean_id, clean_text, is_routine, strip_ws
 
 
 
@@ -63,7 +63,9 @@ def orphan_rows(df: DataFrame, patients: DataFrame, table_name: str, col: str =
 
 def clean_symptom_rows(symptoms: DataFrame) -> DataFrame:
     """Symptom rows with cleaned ids and pathology and parsed tokens."""
-    return symptoms.select(
+    # Strip the cell once; the parser refers to it many times.
+    staged = symptoms.withColumn("SYMPTOMS", strip_ws("SYMPTOMS"))
+    return staged.select(
         "row_id",
         clean_id("PATIENT").alias("PATIENT"),
         clean_text("PATHOLOGY", missing="").alias("PATHOLOGY"),
@@ -73,7 +75,7 @@ def clean_symptom_rows(symptoms: DataFrame) -> DataFrame:
         "AGE_BEGIN",
         "AGE_END",
         to_number("NUM_SYMPTOMS").alias("NUM_SYMPTOMS"),
-        parse_symptoms("SYMPTOMS").alias("tokens"),
+        parse_symptoms("SYMPTOMS", stripped=True).alias("tokens"),
     )
 
 

@@ -24,11 +24,11 @@ from careweave.operators import recommend as rec
 from careweave.operators.util import collect_bounded, lookup_map
 from careweave.plans.common import load_preparation
 from careweave.plans.encoding import require_trainable
-from careweave.session import new_run_dir
+from careweave.session import ensure_checkpoint_dir, new_run_dir
 from careweave.sources import persist
 from careweave.sources.raw import read_table
 
-ROWS_PER_PARTITION = 5000
+ROWS_PER_PARTITION = 1000
 
 
 @dataclass
@@ -49,6 +49,7 @@ class TrainingSet:
 
     def release(self):
         self.rows.unpersist()
+        self.complete.unpersist()
 
 
 def training_set(
@@ -60,7 +61,9 @@ def training_set(
     shuffle_folds: bool = True,
 ) -> TrainingSet:
     """Complete records of classes with ``min_count``+ records, encoded, split 80/20, cached."""
-    complete = load_preparation(spark, data_dir).complete
+    # The record table feeds several small driver-side summaries (vocabulary,
+    # dummies, min/max, classes): cache it once instead of re-preparing per action.
+    complete = load_preparation(spark, data_dir).complete.persist()
     design = feat.fit_clinical_design(complete, preset)
     kept = sampling.drop_rare_classes(complete, min_count=min_count).drop("class_size")
     split = sampling.stratified_split(kept)
@@ -82,8 +85,12 @@ def training_set(
         enc = tr.unionByName(enc.where(F.col("split") == "test").withColumn("fold", F.lit(-1)))
     else:
         enc = enc.withColumn("fold", F.lit(-1))
-    n_parts = max(1, math.ceil((n_train * 1.25) / ROWS_PER_PARTITION))
-    rows = enc.repartition(n_parts, "PATIENT", "PATHOLOGY").persist()
+    n_parts = max(1, min(spark.sparkContext.defaultParallelism, math.ceil((n_train * 1.25) / ROWS_PER_PARTITION)))
+    # Cut the lineage (preparation, split, folds) once: every training pass then
+    # plans against a short scan of reliable checkpoint files, and a lost
+    # executor re-reads them instead of re-running the preparation.
+    ensure_checkpoint_dir(spark)
+    rows = enc.repartition(n_parts, "PATIENT", "PATHOLOGY").checkpoint(eager=True).persist()
     return TrainingSet(complete, design, classes, rows, n_train)
 
 

@@ -121,11 +121,24 @@ def read_raw_table(spark: SparkSession, path: str, table: str, fmt: str = "parqu
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A file written as one row group is read by one task, which would leave the
+    CPU-heavy cleaning and parsing that follows on a single core. Large inputs
+    already arrive in many splits and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read ``<data_dir>/<table>.<fmt>`` with the declared schema."""
     if table == "scoring_requests":
-        return spark.read.schema(REQUESTS_SCHEMA).parquet(table_path(data_dir, table, fmt))
-    return read_raw_table(spark, table_path(data_dir, table, fmt), table, fmt)
+        return spread(spark.read.schema(REQUESTS_SCHEMA).parquet(table_path(data_dir, table, fmt)))
+    return spread(read_raw_table(spark, table_path(data_dir, table, fmt), table, fmt))
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
