@@ -89,15 +89,19 @@ def multi_hot_long(records: DataFrame) -> DataFrame:
 
 
 def multi_hot_vectors(records: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """Records with one sparse 0/1 vector per kind, in vocabulary order."""
+    """Records with one 0/1 vector per kind, in vocabulary order.
+
+    Each position tests its token (a sorted literal array) against the record's
+    list, so no per-row index list is rebuilt per position.
+    """
     from pyspark.ml.functions import array_to_vector
 
     out = records
     for kind in ("symptom", "careplan"):
-        n = len(vocab.tokens(kind))
-        idx = token_indices(KIND_LIST[kind], vocab.tokens(kind))
-        dense = F.transform(F.sequence(F.lit(0), F.lit(max(n - 1, 0))), lambda i: F.when(F.array_contains(idx, i), 1.0).otherwise(0.0))
-        out = out.withColumn(f"{kind}_vector", array_to_vector(F.slice(dense, 1, n)))
+        toks = F.lit(list(vocab.tokens(kind))).cast("array<string>")
+        lst = F.col(KIND_LIST[kind])
+        flags = F.transform(toks, lambda t: F.when(F.array_contains(lst, t), F.lit(1.0)).otherwise(F.lit(0.0)))
+        out = out.withColumn(f"{kind}_vector", array_to_vector(flags))
     return out
 
 

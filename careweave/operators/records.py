@@ -226,6 +226,15 @@ class Preparation:
         self.linked = link_careplans(self.records, self.plan_sets)
         self.complete = keep_complete_records(self.linked).select(*RECORD_COLUMNS)
 
+    def cache(self) -> "Preparation":
+        """Keep the linked records in memory for jobs that take several actions on them."""
+        self.linked = self.linked.persist()
+        self.complete = keep_complete_records(self.linked).select(*RECORD_COLUMNS)
+        return self
+
+    def release(self) -> None:
+        self.linked.unpersist()
+
 
 def prepare_records(patients: DataFrame, symptoms: DataFrame, careplans: DataFrame) -> DataFrame:
     """The complete record table: cleaned, linked, filtered (see :class:`Preparation`)."""

@@ -42,6 +42,11 @@ def rows_loaded_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_loaded(read_raw_tables(spark, data_dir))
 
 
+ROWS_LOADED_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*)::BIGINT AS rows FROM {t}" for t in ("patients", "symptoms", "careplans", "conditions")
+)
+
+
 def normalize_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symptom rows with PATIENT stripped of Unicode white space (case kept, null -> 'nan')."""
     return read_table(spark, data_dir, "symptoms").select("row_id", clean_id("PATIENT").alias("PATIENT_CLEAN"))
@@ -194,7 +199,7 @@ def prepare_records(spark: SparkSession, data_dir: str) -> DataFrame:
     record table.
     """
     t = read_raw_tables(spark, data_dir)
-    prep = records.Preparation(t["patients"], t["symptoms"], t["careplans"])
+    prep = records.Preparation(t["patients"], t["symptoms"], t["careplans"]).cache()
     complete = prep.complete.persist()
     design = feat.fit_clinical_design(complete)
     with feat.case_sensitive(spark):
@@ -206,6 +211,7 @@ def prepare_records(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine.write.parquet(f"{out}/quarantine")
     stage_table(t, prep).write.parquet(f"{out}/stage_counts")
     complete.unpersist()
+    prep.release()
     return spark.read.parquet(f"{out}/records")
 
 
@@ -223,7 +229,7 @@ def stage_table(t: dict[str, DataFrame], prep: records.Preparation) -> DataFrame
         known.append(s.agg(F.lit("known_ids").alias("stage"), F.lit(n).alias("table_name"),
                            F.coalesce(F.sum(F.when(F.col("known"), F.col("n"))), F.lit(0)).alias("rows")))
     rec = [
-        prep.records.select(F.lit("grouped").alias("stage"), F.lit("records").alias("table_name"), F.count(F.lit(1)).alias("rows")),
+        prep.linked.select(F.lit("grouped").alias("stage"), F.lit("records").alias("table_name"), F.count(F.lit(1)).alias("rows")),
         prep.linked.where(F.col("NUM_CAREPLANS") > 0).select(F.lit("linked").alias("stage"), F.lit("records").alias("table_name"), F.count(F.lit(1)).alias("rows")),
         prep.complete.select(F.lit("complete").alias("stage"), F.lit("records").alias("table_name"), F.count(F.lit(1)).alias("rows")),
         sampling.drop_rare_classes(prep.complete, min_count=2).select(F.lit("trainable").alias("stage"), F.lit("records").alias("table_name"), F.count(F.lit(1)).alias("rows")),

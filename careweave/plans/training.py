@@ -310,12 +310,16 @@ def train_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.functions import array_to_vector
 
     ts = training_set(spark, data_dir, "symptoms", 2)
+    ensure_checkpoint_dir(spark)
     V = ts.design.n_binary
     dense = F.transform(F.sequence(F.lit(0), F.lit(max(V - 1, 0))), lambda i: F.when(F.array_contains("idx", i), 1.0).otherwise(0.0))
     vec = ts.rows.select("PATIENT", "PATHOLOGY", "split", F.col("y").cast("double").alias("label"),
                          array_to_vector(F.slice(dense, 1, V)).alias("features"))
+    # Deep trees: keep node ids cached on the executors (checkpointed every 10
+    # levels) and let each pass split more nodes at once; the model is the same.
     rf = RandomForestClassifier(numTrees=100, maxDepth=30, featureSubsetStrategy="sqrt", impurity="gini",
-                                bootstrap=True, seed=42, labelCol="label", featuresCol="features")
+                                bootstrap=True, seed=42, labelCol="label", featuresCol="features",
+                                cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=1024, maxBins=2)
     model = rf.fit(vec.where(F.col("split") == "train"))
     out_dir = new_run_dir(spark, "forest_model")
     model.write().save(f"{out_dir}/model")
