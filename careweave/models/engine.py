@@ -50,20 +50,29 @@ def column(batch: pa.RecordBatch, name: str, dtype=np.float64) -> np.ndarray:
 
 
 def partition_sums(df: DataFrame, fn, length: int, fan_in: int = 64) -> np.ndarray:
-    """Sum of ``fn(batch) -> np.ndarray[length]`` over every Arrow batch of ``df``.
+    """Sum of ``fn(batch) -> np.ndarray[length]`` over every Arrow batch of ``df``."""
 
-    Each partition adds its batches and emits one row; when there are more than
-    ``fan_in`` partitions the rows are first added in ``fan_in`` groups on the
+    def whole_partition(batches):
+        acc = np.zeros(length, dtype=np.float64)
+        for batch in batches:
+            if batch.num_rows:
+                acc += fn(batch)
+        return acc
+
+    return partition_reduce(df, whole_partition, length, fan_in)
+
+
+def partition_reduce(df: DataFrame, fn, length: int, fan_in: int = 64) -> np.ndarray:
+    """Sum over partitions of ``fn(iterator of Arrow batches) -> np.ndarray[length]``.
+
+    Each partition emits one vector; when there are more than ``fan_in``
+    partitions the vectors are first added in ``fan_in`` groups on the
     executors, so the driver receives at most ``fan_in`` vectors.
     """
-
     ship_package(df.sparkSession)
 
     def per_partition(it):
-        acc = np.zeros(length, dtype=np.float64)
-        for batch in it:
-            if batch.num_rows:
-                acc += fn(batch)
+        acc = np.asarray(fn(it), dtype=np.float64)
         yield pa.RecordBatch.from_arrays([pa.array([acc.tobytes()], pa.binary())], ["v"])
 
     parts = df.mapInArrow(per_partition, "v binary")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careweave.session import ship_package
-from careweave.models.engine import Adam, Flat, column, dense_batch, multi_hot, partition_sums
+from careweave.models.engine import Adam, Flat, column, dense_batch, multi_hot, partition_reduce, partition_sums
 
 
 @dataclass
@@ -187,7 +187,6 @@ def train_averaged(train: DataFrame, spec: NetSpec, epochs: int = 25, batch_size
     history = []
     L = flat.length
     cols = ["idx", "num", "y"] + (["plans"] if spec.n_plans else [])
-    ship_package(spark)
     for epoch in range(1, epochs + 1):
         bc = spark.sparkContext.broadcast((theta, m, v, t))
 
@@ -214,14 +213,12 @@ def train_averaged(train: DataFrame, spec: NetSpec, epochs: int = 25, batch_size
                     th = opt.step(th, flat.pack(g) / nb)
                     sums += [(cl + pll) / nb, cl / nb, pll / nb, 1.0]
                 rows += x.shape[0]
-            out = np.concatenate([th * rows, opt.m * rows, opt.v * rows, [rows, opt.t * rows], sums])
-            yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()], pa.binary())], ["v"])
+            # Row-weighted weights and moments: their sum over partitions,
+            # divided by all rows, is the averaged model.
+            return np.concatenate([th * rows, opt.m * rows, opt.v * rows, [rows, opt.t * rows], sums])
 
-        parts = train.select(*cols).mapInArrow(local, "v binary").collect()
+        tot = partition_reduce(train.select(*cols), local, 3 * L + 6)
         bc.destroy()
-        tot = np.zeros(3 * L + 6)
-        for r in parts:
-            tot += np.frombuffer(r["v"], dtype=np.float64)
         rows = max(tot[3 * L], 1.0)
         theta, m, v = tot[:L] / rows, tot[L : 2 * L] / rows, tot[2 * L : 3 * L] / rows
         t = int(round(tot[3 * L + 1] / rows))

@@ -239,14 +239,28 @@ def accuracy_from_counts(c: np.ndarray) -> float:
     return float(c[0].sum() / max(c[2].sum(), 1.0))
 
 
-def fit_temperature(df: DataFrame, model: StackedSvm, slot: int, grid=(0.25, 0.5, 1, 2, 4, 8, 16, 32)) -> float:
-    """Scale a of softmax(a * scores) with the least log-loss on ``df`` (one pass for all a)."""
+def fit_temperature(df: DataFrame, model: StackedSvm, slot: int, grid=(0.25, 0.5, 1, 2, 4, 8, 16, 32),
+                    fold_slots: dict[int, int] | None = None) -> float:
+    """Scale a of softmax(a * scores) with the least log-loss on ``df`` (one pass for all a).
+
+    With ``fold_slots`` (fold -> slot that held that fold out), each row is
+    scored by the model that did not see it, so the scale is fitted on
+    out-of-fold margins; the result is stored for ``slot``.
+    """
     grid = np.asarray(grid, dtype=np.float64)
 
     def nll(batch):
         x = model.inputs.dense(batch)
         y = column(batch, "y", np.int64)
-        s = model.slot_scores(x, slot)
+        if fold_slots:
+            fold = column(batch, "fold", np.int64)
+            s = np.zeros((len(y), model.n_classes))
+            for f, sl in fold_slots.items():
+                sel = fold == f
+                if sel.any():
+                    s[sel] = model.slot_scores(x[sel], sl)
+        else:
+            s = model.slot_scores(x, slot)
         out = np.zeros(len(grid))
         for g_, a in enumerate(grid):
             z = a * s
@@ -255,7 +269,7 @@ def fit_temperature(df: DataFrame, model: StackedSvm, slot: int, grid=(0.25, 0.5
             out[g_] = (lse - z[np.arange(len(y)), y]).sum()
         return out
 
-    losses = partition_sums(df.select("idx", "num", "y"), nll, len(grid))
+    losses = partition_sums(df.select("idx", "num", "y", "fold"), nll, len(grid))
     a = float(grid[int(np.argmin(losses))])
     model.temperature[slot] = a
     return a

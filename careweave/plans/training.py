@@ -509,7 +509,10 @@ def _ranked_recommendations(scored: DataFrame, classes: list[str], lookup: DataF
 def fit_tuned_svm(spark: SparkSession, data_dir: str) -> tuple[SvmFit, DataFrame, str]:
     """Grid A on z-scored clinical features, calibrated, with its plan lookup; saved."""
     fit = fit_svm_grid(spark, data_dir, GRID_A, "clinical", 2, standardize=True, baseline_weighted=False)
-    svm.fit_temperature(fit.ts.train, fit.model, fit.best_slot)
+    best = fit.model.slots[fit.best_slot]
+    fold_slots = {s.holdout: i for i, s in enumerate(fit.model.slots)
+                  if s.map_index == best.map_index and s.C == best.C and s.holdout >= 0 and not s.weighted}
+    svm.fit_temperature(fit.ts.train, fit.model, fit.best_slot, fold_slots=fold_slots)
     lookup = prevalence_lookup(fit.ts).persist()
     out = new_run_dir(spark, "tuned_svm")
     d = fit.ts.design
