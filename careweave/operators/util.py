@@ -12,9 +12,17 @@ MAX_SMALL_ROWS = 200_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the join to AQE."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    """A broadcast copy of ``df`` when it has at most ``max_rows`` rows, else ``df`` itself.
+
+    The small side is computed once (one bounded collect) and handed to the
+    join as a local table of known size, so the join's plan does not compute
+    it a second time. A larger side is returned unhinted and the join is left
+    to AQE (shuffle join, skew splitting).
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
 def collect_bounded(df: DataFrame, max_rows: int = MAX_SMALL_ROWS, what: str = "table") -> list:

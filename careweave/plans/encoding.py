@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from careweave.operators import features as feat
 from careweave.operators import sampling
-from careweave.plans.common import load_preparation
+from careweave.plans.common import checkpointed_records, load_preparation
 from careweave.plans.sqltext import PREPARATION_CTES
 from careweave.session import new_run_dir
 from careweave.sources import datasets, persist
 
 
 def complete_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_preparation(spark, data_dir).complete
+    """The complete records for jobs that pass over them more than once (checkpointed)."""
+    return checkpointed_records(spark, data_dir)
 
 
 def trainable_split(spark: SparkSession, data_dir: str, min_count: int = 2) -> DataFrame:
@@ -29,7 +30,7 @@ def trainable_split(spark: SparkSession, data_dir: str, min_count: int = 2) -> D
 
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct symptom tokens and plans of the complete records, positioned in sorted order."""
-    return feat.build_vocabulary(complete_records(spark, data_dir))
+    return feat.build_vocabulary(load_preparation(spark, data_dir).complete)
 
 
 VOCAB_CTE = """
@@ -45,7 +46,7 @@ BUILD_VOCABULARY_SQL = PREPARATION_CTES + VOCAB_CTE + "\nSELECT kind, token, idx
 
 def multi_hot_symptoms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long form of the 0/1 symptom and plan flags: one row per record and present feature."""
-    return feat.multi_hot_long(complete_records(spark, data_dir))
+    return feat.multi_hot_long(load_preparation(spark, data_dir).complete)
 
 
 MULTI_HOT_SYMPTOMS_SQL = PREPARATION_CTES + """

@@ -15,7 +15,7 @@ from careweave.operators import features as feat
 from careweave.operators import recommend as rec
 from careweave.operators import sampling
 from careweave.operators.util import collect_bounded, lookup_map
-from careweave.plans.common import load_preparation
+from careweave.plans.common import checkpointed_records, load_preparation
 from careweave.plans.encoding import CLASSES_CTE, VOCAB_CTE
 from careweave.plans.sqltext import PREPARATION_CTES, clean_id, clean_text
 from careweave.sources.raw import read_table
@@ -117,7 +117,12 @@ FROM careplans c LEFT JOIN prim p ON p.PATIENT = {clean_id('c.PATIENT')}"""
 
 def training_lookup(spark: SparkSession, data_dir: str, threshold: float = 0.30) -> DataFrame:
     """Plan lookup with all trainable records (classes of 2+) as training rows."""
-    kept = sampling.drop_rare_classes(load_preparation(spark, data_dir).complete, min_count=2)
+    return lookup_from_records(checkpointed_records(spark, data_dir), threshold)
+
+
+def lookup_from_records(complete: DataFrame, threshold: float = 0.30) -> DataFrame:
+    """Plan lookup over the given complete records (classes of 2+ as training rows)."""
+    kept = sampling.drop_rare_classes(complete, min_count=2)
     classes = kept.select("PATHOLOGY").distinct()
     return rec.careplan_lookup(classes, rec.careplan_prevalence(kept), threshold)
 
@@ -125,7 +130,7 @@ def training_lookup(spark: SparkSession, data_dir: str, threshold: float = 0.30)
 def careplan_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each pathology's training records holding each plan (training rows of the split)."""
     train = (
-        sampling.stratified_split(sampling.drop_rare_classes(load_preparation(spark, data_dir).complete, min_count=2))
+        sampling.stratified_split(sampling.drop_rare_classes(checkpointed_records(spark, data_dir), min_count=2))
         .where(F.col("split") == "train")
     )
     return rec.careplan_prevalence(train)
@@ -167,7 +172,7 @@ def _requests(spark, data_dir):
 
 def find_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """(request, keyword, feature) for feature names containing a request keyword."""
-    complete = load_preparation(spark, data_dir).complete
+    complete = checkpointed_records(spark, data_dir)
     names = feat.build_vocabulary(complete).select("feature")
     dummies = feat.Dummies.from_records(complete).names()
     names = names.unionByName(spark.createDataFrame([(d,) for d in dummies], "feature string"))
@@ -201,7 +206,7 @@ def class_symptom_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     vocabulary x classes and travels as one literal map; requests are scored
     map-side with no join.
     """
-    complete = load_preparation(spark, data_dir).complete
+    complete = checkpointed_records(spark, data_dir)
     kept = sampling.drop_rare_classes(complete, min_count=2)
     classes = [r["PATHOLOGY"] for r in collect_bounded(kept.select("PATHOLOGY").distinct(), what="classes")]
     classes.sort()
@@ -281,7 +286,7 @@ WHERE rn = 1"""
 
 def sigmoid_threshold(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Per (request, plan): sigmoid of (known symptoms seen with that plan - 2), flagged at >= threshold."""
-    complete = load_preparation(spark, data_dir).complete
+    complete = checkpointed_records(spark, data_dir)
     vocab = feat.Vocabulary.from_records(complete)
     pos = {p: i for i, p in enumerate(vocab.careplans)}
     pairs = collect_bounded(

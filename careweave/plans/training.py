@@ -22,7 +22,7 @@ from careweave.operators import features as feat
 from careweave.operators import metrics, sampling
 from careweave.operators import recommend as rec
 from careweave.operators.util import collect_bounded, lookup_map
-from careweave.plans.common import load_preparation
+from careweave.plans.common import checkpointed_records
 from careweave.plans.encoding import require_trainable
 from careweave.session import ensure_checkpoint_dir, new_run_dir
 from careweave.sources import persist
@@ -63,7 +63,7 @@ def training_set(
     """Complete records of classes with ``min_count``+ records, encoded, split 80/20, cached."""
     # The record table feeds several small driver-side summaries (vocabulary,
     # dummies, min/max, classes): cache it once instead of re-preparing per action.
-    complete = load_preparation(spark, data_dir).complete.persist()
+    complete = checkpointed_records(spark, data_dir).persist()
     design = feat.fit_clinical_design(complete, preset)
     kept = sampling.drop_rare_classes(complete, min_count=min_count).drop("class_size")
     split = sampling.stratified_split(kept)
