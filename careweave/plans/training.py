@@ -21,7 +21,7 @@ from careweave.models import neural, svm
 from careweave.operators import features as feat
 from careweave.operators import metrics, sampling
 from careweave.operators import recommend as rec
-from careweave.operators.util import collect_bounded, lookup_map
+from careweave.operators.util import broadcast_if_small, collect_bounded, lookup_map
 from careweave.plans.common import checkpointed_records
 from careweave.plans.encoding import require_trainable
 from careweave.session import ensure_checkpoint_dir, new_run_dir
@@ -89,8 +89,13 @@ def training_set(
     # Cut the lineage (preparation, split, folds) once: every training pass then
     # plans against a short scan of reliable checkpoint files, and a lost
     # executor re-reads them instead of re-running the preparation.
+    # The rows are cached first so the checkpoint writes them from memory
+    # rather than computing the plan a second time.
     ensure_checkpoint_dir(spark)
-    rows = enc.repartition(n_parts, "PATIENT", "PATHOLOGY").checkpoint(eager=True).persist()
+    staged = enc.repartition(n_parts, "PATIENT", "PATHOLOGY").persist()
+    rows = staged.checkpoint(eager=True).persist()
+    rows.count()
+    staged.unpersist()
     return TrainingSet(complete, design, classes, rows, n_train)
 
 
@@ -500,7 +505,7 @@ def _ranked_recommendations(scored: DataFrame, classes: list[str], lookup: DataF
         F.element_at(names, F.col("t.idx") + 1).alias("ranked_pathology"),
         F.bround(F.col("t.score"), 4).alias("confidence"),
     )
-    lk = F.broadcast(lookup.withColumnRenamed("PATHOLOGY", "ranked_pathology"))
+    lk = broadcast_if_small(lookup.withColumnRenamed("PATHOLOGY", "ranked_pathology"))
     return ranked.join(lk, "ranked_pathology", "left").withColumn(
         "careplans", F.coalesce("careplans", F.array().cast("array<string>"))
     )
@@ -609,7 +614,7 @@ def train_plain_svm_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     _, ranked, fallback = frequency_parts(spark, data_dir)
     paths = pred.select(F.col("predicted_pathology").alias("pathology")).distinct()
     plans = rec.recommend_by_frequency(paths, ranked, fallback).withColumnRenamed("pathology", "predicted_pathology")
-    out = pred.join(F.broadcast(plans.select("predicted_pathology", "careplans")), "predicted_pathology", "left").select(
+    out = pred.join(broadcast_if_small(plans.select("predicted_pathology", "careplans")), "predicted_pathology", "left").select(
         "PATIENT", "PATHOLOGY", "predicted_pathology", "careplans").persist()
     out.count()
     fit.ts.release()
@@ -648,7 +653,7 @@ def predict_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     pred = svm_predictions(fit, rows, fit.best_slot, ["request_id"]).select("request_id", F.col("predicted_pathology").alias("pathology"))
     _, ranked, fallback = frequency_parts(spark, data_dir)
     plans = rec.recommend_by_frequency(pred.select("pathology").distinct(), ranked, fallback)
-    out = pred.join(F.broadcast(plans.select("pathology", "careplans")), "pathology", "left").persist()
+    out = pred.join(broadcast_if_small(plans.select("pathology", "careplans")), "pathology", "left").persist()
     out.count()
     fit.ts.release()
     return out.select("request_id", "pathology", "careplans")
