@@ -60,12 +60,30 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 _SHIPPED: set = set()
 
 
+def _executors_import_package(spark: SparkSession) -> bool:
+    """True when executor Python workers can already import this package."""
+
+    def probe(batches):
+        import importlib.util
+
+        import pyarrow as pa
+
+        found = importlib.util.find_spec(__name__.split(".")[0]) is not None
+        for _ in batches:
+            pass
+        yield pa.RecordBatch.from_pylist([{"found": found}])
+
+    return all(r["found"] for r in spark.range(1, numPartitions=1).mapInArrow(probe, "found boolean").collect())
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers (once per context).
 
     Functions run by ``mapInArrow``/``applyInPandas`` are pickled by reference
-    to their module, so executors must be able to import ``careweave``. The
-    package folder is zipped on the driver and distributed with ``addPyFile``.
+    to their module, so executors must be able to import ``careweave``. When
+    the package is installed on the workers or submitted with ``--py-files``
+    nothing is done; otherwise the package folder is zipped on the driver and
+    distributed with ``addPyFile`` (the same mechanism as ``--py-files``).
     """
     import os
     import tempfile
@@ -75,6 +93,9 @@ def ship_package(spark: SparkSession) -> None:
     key = sc.applicationId
     if key in _SHIPPED:
         return
+    if _executors_import_package(spark):
+        _SHIPPED.add(key)
+        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     fd, path = tempfile.mkstemp(prefix="careweave-", suffix=".zip")
     os.close(fd)
