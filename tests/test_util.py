@@ -1,0 +1,20 @@
+from pyspark.sql import functions as F
+
+from careweave.operators.util import broadcast_if_small
+
+
+def test_small_side_is_broadcast_copy_with_same_rows(spark):
+    small = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int").groupBy("k").agg(F.sum("v").alias("v"))
+    big = spark.createDataFrame([("a",), ("a",), ("b",), ("c",), (None,)], "k string")
+    side = broadcast_if_small(small, max_rows=10)
+    assert side is not small
+    assert side.schema == small.schema
+    got = sorted(big.join(side, "k", "left").collect(), key=lambda r: (r["k"] is None, r["k"] or ""))
+    want = sorted(big.join(small, "k", "left").collect(), key=lambda r: (r["k"] is None, r["k"] or ""))
+    assert got == want
+    assert "BroadcastHashJoin" in big.join(side, "k", "left")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_side_over_the_bound_is_left_unhinted(spark):
+    df = spark.range(5).withColumnRenamed("id", "k")
+    assert broadcast_if_small(df, max_rows=4) is df
