@@ -24,6 +24,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +32,8 @@ from careweave.llm.textarrays import Substrings, chunks, list_array, mix, text_b
 from careweave.session import new_run_dir
 
 ANCHOR = 20
-INDEX = "part int, doc_id long, keys array<long>, firsts array<long>"
-FOUND = "doc_id long, ask boolean, keys array<long>"
+INDEX = "part int, repeats boolean, keys array<long>, docs array<long>"
+FOUND = "doc_id long, ask boolean, key long"
 
 
 class Stretches:
@@ -96,15 +97,11 @@ class Levels:
             self.levels.append((keys, about))
 
 
-def _by_doc(docs: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """Distinct keys as one list for each document."""
-    order = np.lexsort((keys, docs))
-    docs, keys = docs[order], keys[order]
-    fresh = np.ones(len(docs), bool)
-    fresh[1:] = (docs[1:] != docs[:-1]) | (keys[1:] != keys[:-1])
-    docs, keys = docs[fresh], keys[fresh]
-    starts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, np.int64)
-    return docs[starts], list_array(keys.view(np.int64), np.append(starts, len(docs)))
+def _repeats(keys: np.ndarray, docs: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Of keys sorted with their documents, the places of those with an earlier first document; each (key, document) once."""
+    found = docs > firsts
+    found[1:] &= (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1])
+    return np.flatnonzero(found)
 
 
 Keyed = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -113,44 +110,49 @@ Keyed = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 def _index(batches: Iterator[pa.RecordBatch], keyed: Keyed, parts: int) -> Iterator[pa.RecordBatch]:
     """Index the keys of documents that come by rising id.
 
-    Yields repeats (doc_id and its keys that an earlier document has) and, at
-    the end, each part's distinct keys with their first documents.
+    Yields the repeats, keys with the later documents that have them, and at
+    the end each part's distinct keys with their first documents.
     """
-    names, levels = ["part", "doc_id", "keys", "firsts"], Levels()
+
+    def rows(part: np.ndarray, repeats: bool, keys: np.ndarray, docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array(part, pa.int32()), pa.array(np.full(len(part), repeats)), list_array(keys.view(np.int64), places), list_array(docs, places)]
+        return pa.RecordBatch.from_arrays(columns, names=["part", "repeats", "keys", "docs"])
+
+    levels = Levels()
     for batch in chunks(batches):
         keys, part, docs = keyed(batch)
+        if not len(keys):
+            continue
         order = np.lexsort((docs, keys))
         keys, part, docs = keys[order], part[order], docs[order]
-        fresh = np.ones(len(keys), bool)
-        fresh[1:] = keys[1:] != keys[:-1]
-        new = np.flatnonzero(fresh)
+        new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         earlier = levels.scan(keys[new])
-        repeated = docs > np.repeat(np.minimum(earlier, docs[new]), np.diff(np.append(new, len(keys))))
-        ids, lists = _by_doc(docs[repeated], keys[repeated])
-        yield pa.RecordBatch.from_arrays([pa.array(ids % parts, pa.int32()), pa.array(ids, pa.int64()), lists, pa.nulls(len(ids), pa.list_(pa.int64()))], names=names)
+        found = _repeats(keys, docs, np.repeat(np.minimum(earlier, docs[new]), np.diff(np.append(new, len(keys)))))
+        yield rows(docs[:1] % parts, True, keys[found], docs[found], np.array([0, len(found)]))
         new = new[earlier == np.iinfo(np.int64).max]
         levels.add(keys[new], np.stack([docs[new], part[new]]))
     for keys, about in levels.levels:
         order = np.argsort(about[1], kind="stable")
         keys, (docs, part) = keys[order], about[:, order]
         starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        places = np.append(starts, len(part))
-        yield pa.RecordBatch.from_arrays([pa.array(part[starts], pa.int32()), pa.nulls(len(starts), pa.int64()), list_array(keys.view(np.int64), places), list_array(docs, places)], names=names)
+        yield rows(part[starts], False, keys, docs, np.append(starts, len(part)))
 
 
 def _join_levels(batches: Iterator[pa.RecordBatch], anchored: bool) -> Iterator[pa.RecordBatch]:
     """Join what the tasks indexed of one part or more: repeats across tasks and, if ``anchored``, what first documents are asked for."""
 
-    def answer(docs: np.ndarray, keys: np.ndarray, ask: bool) -> pa.RecordBatch:
-        ids, lists = _by_doc(docs, keys)
-        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(np.full(len(ids), ask)), lists], names=["doc_id", "ask", "keys"])
+    def answer(keys: np.ndarray, docs: np.ndarray, ask: bool) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(docs), pa.array(np.full(len(docs), ask)), pa.array(keys.view(np.int64))], names=["doc_id", "ask", "key"])
 
     held = []
     for batch in batches:
-        repeats = batch.filter(batch.column("doc_id").is_valid())
-        yield pa.RecordBatch.from_arrays([repeats.column("doc_id"), pa.array(np.zeros(repeats.num_rows, bool)), repeats.column("keys")], names=["doc_id", "ask", "keys"])
-        index = batch.filter(batch.column("doc_id").is_null())
-        held.append((index.column("keys").flatten().to_numpy().view(np.uint64), index.column("firsts").flatten().to_numpy()))
+        for repeats in (True, False):
+            rows = batch.filter(batch.column("repeats") if repeats else pc.invert(batch.column("repeats")))
+            keys, docs = rows.column("keys").flatten().to_numpy().view(np.uint64), rows.column("docs").flatten().to_numpy()
+            if repeats:
+                yield answer(keys, docs, False)
+            else:
+                held.append((keys, docs))
     if not sum(len(k) for k, _ in held):
         return
     keys, docs = (np.concatenate(x) for x in zip(*held, strict=True))
@@ -158,15 +160,15 @@ def _join_levels(batches: Iterator[pa.RecordBatch], anchored: bool) -> Iterator[
     order = np.lexsort((docs, keys))
     keys, docs = keys[order], docs[order]
     new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    repeated = docs > np.repeat(docs[new], np.diff(np.append(new, len(keys))))
-    yield answer(docs[repeated], keys[repeated], False)
+    found = _repeats(keys, docs, np.repeat(docs[new], np.diff(np.append(new, len(keys)))))
+    yield answer(keys[found], docs[found], False)
     if anchored:
         keys, docs = keys[new], docs[new]
         anchor = keys >> np.uint64(32)
         starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
         several = np.minimum.reduceat(docs, starts) < np.maximum.reduceat(docs, starts)
         asked = np.repeat(several, np.diff(np.append(starts, len(keys))))
-        yield answer(docs[asked], keys[asked], True)
+        yield answer(keys[asked], docs[asked], True)
 
 
 def _doc_ids(batch: pa.RecordBatch) -> np.ndarray:
@@ -250,7 +252,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, as_text: bool = False) ->
         return spark.read.parquet(path)
 
     def gathered(found: DataFrame, name: str) -> DataFrame:
-        return found.groupBy(F.col("doc_id").alias("of")).agg(F.flatten(F.collect_list("keys")).alias(name))
+        return found.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("key").alias(name))
 
     stretches = indexed(texts, partial(_stretch_keys, length=length, parts=parts), True)
     asked = texts.join(gathered(stretches.where("ask"), "keys"), F.col("doc_id") == F.col("of")).select("doc_id", "text", "keys")
