@@ -63,7 +63,8 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         )
 
 
-ALIKE, CLOSE = 0.62, 0.75
+# By the triangle inequality of Jaccard distances a set at 0.8 from one that is CLOSE to the pivot is ALIKE to the pivot.
+ALIKE, CLOSE = 0.55, 0.75
 
 
 def _groups_of(alike: np.ndarray) -> np.ndarray:
@@ -120,7 +121,7 @@ def _written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def candidate_links(sets: DataFrame, threshold: float, recall: float, bucket: int = 300, depth: int = 12) -> DataFrame:
+def candidate_links(sets: DataFrame, threshold: float, recall: float, bucket: int = 1500, depth: int = 12) -> DataFrame:
     """Links (a, b) that connect every two sets (node, sketch) that may reach the threshold, with at least the given recall.
 
     Sets left in large buckets after ``depth`` steps are linked to their pivots unseen, so none is lost.
