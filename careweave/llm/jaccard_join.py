@@ -181,7 +181,7 @@ def _count_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterato
             similar[k] = shared >= threshold * (sizes + sizes[k] - shared) - 1e-9
         np.fill_diagonal(similar, False)
         root = node[_groups_of(similar)]
-        if block.min() != block.max():  # pairs inside a block are counted where the block meets itself
+        if group["across"][0].as_py():  # pairs inside a block are counted where the block meets itself
             similar &= block[:, None] != block[None, :]
         yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(similar @ copies), pa.array(root)], names=["node", "links", "other"])
 
@@ -213,8 +213,9 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, width: int = 5, r
     texts = rows.join(groups.select(F.col("first_id"), F.col("node").alias("want")), F.col("doc_id").eqNullSafe(F.col("first_id")))
     whole = texts.select(F.col("want").alias("node"), "text").mapInArrow(partial(_whole_sets, width=width), "node long, found long, tokens array<long>")
     whole = whole.where("node = found").drop("found").dropDuplicates(["node"])
-    meets = F.explode(F.expr("transform(sequence(0L, blocks - 1), other -> xxhash64(component, least(block, other), greatest(block, other)))"))
-    pairs = groups.select("node", "copies", "block", meets.alias("group")).join(whole, "node").repartition("group").sortWithinPartitions("group")
+    meets = F.explode(F.expr("transform(sequence(0L, blocks - 1), other -> named_struct("
+        "'group', xxhash64(component, least(block, other), greatest(block, other)), 'across', block <> other))"))
+    pairs = groups.select("node", "copies", "block", meets.alias("meets")).select("node", "copies", "block", "meets.*").join(whole, "node").repartition("group").sortWithinPartitions("group")
     links = _written(pairs.mapInArrow(partial(_count_links, threshold=threshold), "node long, links long, other long"))
     classes = connected_components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
     counted = links.groupBy("node").agg(F.sum("links").alias("links"))

@@ -57,7 +57,9 @@ def shard_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents and tokens that every context limit keeps, a row for each document length in tokens."""
-    return limit_totals(length_histogram(read(spark, data_dir, "documents"), tokenizer_path()))
+    path = new_run_dir(spark, "token-lengths")
+    length_histogram(read(spark, data_dir, "documents"), tokenizer_path()).write.parquet(path)
+    return limit_totals(spark.read.parquet(path))
 
 
 def benchmark_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:

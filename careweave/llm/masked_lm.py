@@ -175,12 +175,13 @@ def _score(batches: Iterator[pa.RecordBatch], common: np.ndarray, parameters: ob
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(offsets), pa.int64()), pa.array(sums[offsets[1:]] - sums[offsets[:-1]])], names=["doc_id", "n_words", "log_likelihood"])
 
 
-def pseudo_likelihood(docs: DataFrame) -> DataFrame:
+def pseudo_likelihood(docs: DataFrame, rounds: int = 3, rate: float = 0.05, size: int = 4096) -> DataFrame:
     """Train on all texts and score each: doc_id, n_words, log_likelihood (natural, summed) and its mean for a word.
 
-    A text without words, or null, has the sum 0 and no mean.
+    A text without words, or null, has the sum 0 and no mean. A small corpus
+    needs a smaller ``size``, the words between updates, to learn enough.
     """
     common = common_words(_texts(docs))
-    sent = docs.sparkSession.sparkContext.broadcast(train_masked_lm(docs, common))
+    sent = docs.sparkSession.sparkContext.broadcast(train_masked_lm(docs, common, rounds, rate, size))
     scored = _texts(docs).mapInArrow(partial(_score, common=common, parameters=sent), "doc_id long, n_words long, log_likelihood double")
     return scored.withColumn("mean_log_likelihood", F.expr("try_divide(log_likelihood, n_words)"))
