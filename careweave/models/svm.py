@@ -137,8 +137,12 @@ def sample_landmarks(df: DataFrame, inputs: SvmInputs, m: int, seed: int) -> np.
     return inputs.dense(batch)
 
 
-def fit_stacked(train: DataFrame, model: StackedSvm, iterations: int = 50, lr: float = 0.05) -> StackedSvm:
-    """Train every slot of ``model`` together; ``train`` has idx, num, y, w, fold."""
+def fit_stacked(train: DataFrame, model: StackedSvm, tolerance: float = 0.01, lr: float = 0.05, most: int = 1000) -> StackedSvm:
+    """Train every slot of ``model`` together; ``train`` has idx, num, y, w, fold.
+
+    Passes go on until ten of them lower no slot's objective by more than the
+    ``tolerance`` (as a share of it). A fit that needs over ``most`` passes is an error.
+    """
     d = model.inputs.n_binary + model.inputs.n_numeric
     K = model.n_classes
     shapes = [(model.maps[s.map_index].dim(d) + 1, K) for s in model.slots]
@@ -156,7 +160,10 @@ def fit_stacked(train: DataFrame, model: StackedSvm, iterations: int = 50, lr: f
         blk = np.zeros((a, b))
         blk[:-1, :] = 1.0 / C[i]
         reg_mask[offsets[i] : offsets[i + 1]] = blk.ravel()
-    for _ in range(iterations):
+    losses: list[np.ndarray] = []
+    while len(losses) < 11 or (losses[-11] - losses[-1] > tolerance * losses[-11]).any():
+        if len(losses) >= most:
+            raise RuntimeError(f"the fit has not settled after {most} passes")
         bc = spark.sparkContext.broadcast(theta)
 
         def grad(batch, bc=bc):
@@ -167,7 +174,7 @@ def fit_stacked(train: DataFrame, model: StackedSvm, iterations: int = 50, lr: f
             fold = column(batch, "fold", np.int64)
             ypm = -np.ones((x.shape[0], K))
             ypm[np.arange(x.shape[0]), y] = 1.0
-            out = np.zeros(total + 1)
+            out = np.zeros(total + len(model.slots) + 1)
             for j, idxs in groups.items():
                 phi = model.features(x, j)
                 W = np.hstack([th[offsets[i] : offsets[i + 1]].reshape(shapes[i]) for i in idxs])
@@ -181,15 +188,17 @@ def fit_stacked(train: DataFrame, model: StackedSvm, iterations: int = 50, lr: f
                     sl = slice(n_ * K, (n_ + 1) * K)
                     h = np.maximum(0.0, 1.0 - ypm * S[:, sl])
                     dS[:, sl] = -2.0 * h * ypm * rw[:, None]
+                    out[total + i] = (h * h * rw[:, None]).sum()
                 G = phi.T @ dS
                 for n_, i in enumerate(idxs):
                     out[offsets[i] : offsets[i + 1]] = G[:, n_ * K : (n_ + 1) * K].ravel()
             out[-1] = x.shape[0]
             return out
 
-        tot = partition_sums(cols, grad, total + 1)
+        tot = partition_sums(cols, grad, total + len(model.slots) + 1)
         bc.destroy()
         n = max(tot[-1], 1.0)
+        losses.append(tot[total:-1] + np.add.reduceat(reg_mask * theta * theta, offsets[:-1]) / 2)
         g = (tot[:total] + reg_mask * theta) / n
         theta = opt.step(theta, g)
     model.weights = [theta[offsets[i] : offsets[i + 1]].reshape(shapes[i]) for i in range(len(model.slots))]
@@ -239,15 +248,17 @@ def accuracy_from_counts(c: np.ndarray) -> float:
     return float(c[0].sum() / max(c[2].sum(), 1.0))
 
 
-def fit_temperature(df: DataFrame, model: StackedSvm, slot: int, grid=(0.25, 0.5, 1, 2, 4, 8, 16, 32),
-                    fold_slots: dict[int, int] | None = None) -> float:
-    """Scale a of softmax(a * scores) with the least log-loss on ``df`` (one pass for all a).
+def fit_temperature(df: DataFrame, model: StackedSvm, slot: int, fold_slots: dict[int, int] | None = None) -> float:
+    """Scale a of softmax(a * scores) with the least log-loss on ``df``, to about 1%.
+
+    The loss is convex in a. Each pass tries nine values and the next looks
+    between the neighbours of the best.
 
     With ``fold_slots`` (fold -> slot that held that fold out), each row is
     scored by the model that did not see it, so the scale is fitted on
     out-of-fold margins; the result is stored for ``slot``.
     """
-    grid = np.asarray(grid, dtype=np.float64)
+    grid = np.geomspace(2.0**-8, 2.0**8, 9)
 
     def nll(batch):
         x = model.inputs.dense(batch)
@@ -269,8 +280,13 @@ def fit_temperature(df: DataFrame, model: StackedSvm, slot: int, grid=(0.25, 0.5
             out[g_] = (lse - z[np.arange(len(y)), y]).sum()
         return out
 
-    losses = partition_sums(df.select("idx", "num", "y", "fold"), nll, len(grid))
-    a = float(grid[int(np.argmin(losses))])
+    rows = df.select("idx", "num", "y", "fold")
+    while True:
+        best = int(np.argmin(partition_sums(rows, nll, len(grid))))
+        a = float(grid[best])
+        if grid[1] / grid[0] < 1.01:
+            break
+        grid = np.geomspace(grid[max(best - 1, 0)], grid[min(best + 1, len(grid) - 1)], len(grid))
     model.temperature[slot] = a
     return a
 

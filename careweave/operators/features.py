@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from contextlib import contextmanager
+from collections import Counter
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -408,3 +409,20 @@ def kernel_gamma(encoded: DataFrame, dim: int) -> DataFrame:
     scale = 1.0 / (dim * var) if var > 0 else 1.0
     spark = encoded.sparkSession
     return spark.createDataFrame([("scale", float(scale)), ("auto", 1.0 / dim)], "mode string, gamma double")
+
+
+def normalize_column_names(columns: list[str]) -> list[tuple[str, str, bool]]:
+    """Each column with its name stripped and in lower case, and whether another column gets the same name."""
+    names = [c.strip().lower() for c in columns]
+    uses = Counter(names)
+    return [(c, n, uses[n] > 1) for c, n in zip(columns, names, strict=True)]
+
+
+def align_features(saved: list[str], available: set[str]) -> list[tuple[str, int, bool, int | None]]:
+    """A saved model's columns, in saved order, with their place among those that a new table has."""
+    rows, place = [], 0
+    for position, name in enumerate(saved):
+        kept = name in available
+        rows.append((name, position, kept, place if kept else None))
+        place += kept
+    return rows

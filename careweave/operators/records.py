@@ -239,3 +239,8 @@ class Preparation:
 def prepare_records(patients: DataFrame, symptoms: DataFrame, careplans: DataFrame) -> DataFrame:
     """The complete record table: cleaned, linked, filtered (see :class:`Preparation`)."""
     return Preparation(patients, symptoms, careplans).complete
+
+
+def drop_missing_label(rows: DataFrame, label: str = "PATHOLOGY") -> DataFrame:
+    """Rows with a label: not null, empty, or a spelling that reads as missing when a saved table is loaded."""
+    return rows.where(F.col(label).isNotNull() & ~F.col(label).isin("", "n/a", "nan", "null"))

@@ -15,6 +15,7 @@ from careweave.plans.common import checkpointed_records, load_preparation
 from careweave.plans.sqltext import PREPARATION_CTES
 from careweave.session import new_run_dir
 from careweave.sources import datasets, persist
+from careweave.sources.raw import read_table
 
 
 def complete_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,3 +295,28 @@ def kernel_gamma(spark: SparkSession, data_dir: str) -> DataFrame:
     design = feat.fit_clinical_design(recs)
     train = trainable_split(spark, data_dir).where(F.col("split") == "train")
     return feat.kernel_gamma(design.encode(train), design.dim)
+
+
+def feature_columns(spark: SparkSession, data_dir: str) -> list[str]:
+    """Column names of the wide feature table."""
+    recs = complete_records(spark, data_dir)
+    design = feat.fit_clinical_design(recs)
+    with feat.case_sensitive(spark):
+        return feat.feature_table(recs, design.vocab, design.dummies, design.stats).columns
+
+
+def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stripped, lower-case names of the feature table's columns, and which of them collide."""
+    rows = feat.normalize_column_names(feature_columns(spark, data_dir))
+    return spark.createDataFrame(rows, "column_name string, normalized_name string, collides boolean")
+
+
+def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the clinical feature columns a table made from the scoring requests has, and in which order."""
+    saved = feat.select_features(feature_columns(spark, data_dir), "clinical")
+    requests = read_table(spark, data_dir, "scoring_requests")
+    names = requests.select(F.explode("symptoms").alias("name")).select(F.concat(F.lit(feat.SYMPTOM_PREFIX), F.lower("name")).alias("column_name")).distinct()
+    # Only names on the saved list come back, so the driver holds no more than that list.
+    known = names.join(spark.createDataFrame([(c,) for c in saved], "column_name string"), "column_name").collect()
+    available = {r["column_name"] for r in known} | {"AGE_BEGIN", "AGE_END", "NUM_SYMPTOMS"}
+    return spark.createDataFrame(feat.align_features(saved, available), "column_name string, saved_position int, kept boolean, new_position int")

@@ -347,3 +347,14 @@ TOP_PATHOLOGIES_SQL = PREPARATION_CTES + """
 SELECT CAST(row_number() OVER (ORDER BY records DESC, PATHOLOGY) AS INTEGER) AS rank, PATHOLOGY, records,
        records * 100.0 / (SELECT count(*) FROM complete) AS percent
 FROM c ORDER BY records DESC, PATHOLOGY LIMIT 10"""
+
+
+def drop_missing_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that name their pathology, as a table for training."""
+    return records.drop_missing_label(build_records(spark, data_dir)).select("PATIENT", "PATHOLOGY")
+
+
+def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` complete records by patient and pathology."""
+    first = load_preparation(spark, data_dir).complete.orderBy("PATIENT", "PATHOLOGY").limit(n)
+    return first.select("PATIENT", "PATHOLOGY", "NUM_SYMPTOMS_COMPUTED", "SYMPTOM_LIST", "NUM_CAREPLANS", "CAREPLAN_LIST")

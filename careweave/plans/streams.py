@@ -3,26 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from careweave.plans.sqltext import PREPARATION_CTES
 from careweave.session import new_run_dir
-from careweave.sources.raw import read_table
+from careweave.sources.raw import CAREPLANS_SCHEMA, read_table, table_path
 from careweave.streaming.records_stream import STREAM_COLUMNS, RecordStream
-from careweave.streaming.upsert import PLAN_COLUMNS, CareplanUpsert
+from careweave.streaming.upsert import PLAN_COLUMNS, CareplanUpsert, merge_batch
 
 
 def careplan_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the care-plan file into a merged table keyed by plan id, replays the
     same input once more (which must change nothing), and returns the table."""
     run = new_run_dir(spark, "careplan_upsert")
-    job = CareplanUpsert(spark, data_dir, f"{run}/table", f"{run}/checkpoint", glob="careplans.parquet")
-    job.run()
-    first = job.committed()
-    # A restart with the same checkpoint finds nothing new and leaves the table as it is.
-    job.run()
-    if job.committed() != first:
-        raise AssertionError("a rerun changed the merged table")
-    return job.current().select(*PLAN_COLUMNS)
+    table = CareplanUpsert(spark, data_dir, f"{run}/table", f"{run}/checkpoint").run().select(*PLAN_COLUMNS)
+    rows = spark.read.schema(CAREPLANS_SCHEMA).parquet(table_path(data_dir, "careplans")).select(*PLAN_COLUMNS, F.monotonically_increasing_id().alias("_seq"))
+    replayed = merge_batch(table, rows).select(*PLAN_COLUMNS)
+    if not replayed.exceptAll(table).isEmpty():
+        raise AssertionError("merging the same rows again changed the table")
+    return table
 
 
 def prepare_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,11 +30,11 @@ def prepare_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "prepare_records_stream")
     patients = read_table(spark, data_dir, "patients")
     job = RecordStream(spark, patients, f"{run}/state")
-    job.run(data_dir, "symptoms", "symptoms.parquet", f"{run}/checkpoints/symptoms")
+    job.run(data_dir, "symptoms", f"{run}/checkpoints/symptoms")
     # Restart: the same checkpoint resumes after the committed batch.
     job = RecordStream(spark, patients, f"{run}/state")
-    job.run(data_dir, "symptoms", "symptoms.parquet", f"{run}/checkpoints/symptoms")
-    job.run(data_dir, "careplans", "careplans.parquet", f"{run}/checkpoints/careplans")
+    job.run(data_dir, "symptoms", f"{run}/checkpoints/symptoms")
+    job.run(data_dir, "careplans", f"{run}/checkpoints/careplans")
     return job.records().select(*STREAM_COLUMNS)
 
 

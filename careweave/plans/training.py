@@ -264,7 +264,7 @@ def predict_top3_dual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saves the two-head network with its metadata, reloads it, checks equal scores, returns the metadata."""
-    fit = fit_dual_head(spark, data_dir, epochs=3)
+    fit = fit_dual_head(spark, data_dir)
     spec, params, labels, _, _ = load_network(spark, fit.model_dir)
     sample = fit.ts.test
     before = neural.score(sample, fit.spec, fit.params, ["PATIENT", "PATHOLOGY"]).withColumnRenamed("class_scores", "a")
@@ -365,7 +365,7 @@ class SvmFit:
 
 
 def fit_svm_grid(spark: SparkSession, data_dir: str, grid: dict, preset: str, min_count: int, standardize: bool,
-                 baseline_weighted: bool, seed: int = 42, iterations: int = 40) -> SvmFit:
+                 baseline_weighted: bool, seed: int = 42) -> SvmFit:
     """Cross-validated grid over kernel x C x gamma, all fits stacked in the same passes.
 
     Slots: every (map, C) for each held-out fold plus a refit on all training
@@ -398,7 +398,7 @@ def fit_svm_grid(spark: SparkSession, data_dir: str, grid: dict, preset: str, mi
     rbf_scale = map_keys.index(("rbf", "scale"))
     slots.append(svm.ModelSlot(rbf_scale, 1.0, -1, weighted=baseline_weighted))
     baseline_slot = len(slots) - 1
-    model = svm.fit_stacked(train, svm.StackedSvm(inputs, maps, slots, len(ts.classes)), iterations=iterations)
+    model = svm.fit_stacked(train, svm.StackedSvm(inputs, maps, slots, len(ts.classes)))
     cv_slots = [i for i, s in enumerate(slots) if s.holdout >= 0]
     counts = svm.fold_counts(train, model, cv_slots, grid["folds"])
     score_fn = svm.weighted_f1_from_counts if grid["metric"] == "weighted_f1" else svm.accuracy_from_counts
@@ -469,21 +469,26 @@ def train_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def calibrate_svm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calibrated class probabilities of an RBF SVM: the three most probable classes per held-out record."""
-    ts = training_set(spark, data_dir, "clinical", 2)
+def calibrate_svm(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Calibrated class probabilities of an RBF SVM: the three most probable classes per held-out record.
+
+    The calibration sees only margins of models that did not train on the row:
+    one model for each fold, fitted in the same passes as the final one.
+    """
+    ts = training_set(spark, data_dir, "clinical", 2, folds=folds)
     d = ts.design
     inputs = svm.SvmInputs(d.n_binary, len(d.numeric))
     inputs.mean, inputs.scale = neural.moments(ts.train, d.n_binary, len(d.numeric))
     g = svm.gamma_values(ts.train, inputs)["scale"]
     land = svm.sample_landmarks(ts.train, inputs, LANDMARKS, 42)
-    model = svm.fit_stacked(ts.train, svm.StackedSvm(inputs, [svm.nystrom("rbf", g, land)], [svm.ModelSlot(0, 1.0)], len(ts.classes)))
-    svm.fit_temperature(ts.train, model, 0)
+    slots = [svm.ModelSlot(0, 1.0), *(svm.ModelSlot(0, 1.0, f) for f in range(folds))]
+    model = svm.fit_stacked(ts.train, svm.StackedSvm(inputs, [svm.nystrom("rbf", g, land)], slots, len(ts.classes)))
+    svm.fit_temperature(ts.train, model, 0, fold_slots={f: f + 1 for f in range(folds)})
     scored = svm.score(ts.test, model, 0, ["PATIENT", "PATHOLOGY"], probabilities=True)
     names = F.lit(ts.classes).cast("array<string>")
     out = scored.select("PATIENT", "PATHOLOGY", F.posexplode(top_k("class_scores", 3)).alias("pos", "t")).select(
         "PATIENT", "PATHOLOGY", (F.col("pos") + 1).cast("int").alias("rank"),
-        F.element_at(names, F.col("t.idx") + 1).alias("pathology"), F.col("t.score").alias("probability"),
+        F.element_at(names, F.col("t.idx") + 1).alias("ranked_pathology"), F.col("t.score").alias("probability"),
     ).persist()
     out.count()
     ts.release()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "careweave") -> SparkSession:
@@ -52,6 +52,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that its path names. Other errors are raised."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
+def table_stream(spark: SparkSession, data_dir: str, table: str, schema) -> DataFrame:
+    """A stream of a table's files, one file a batch, whether the table is one file or a folder of part files."""
+    # A pattern, because a plain path to a single file is refused as a stream's base folder.
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{data_dir}/{table}.parque[t]")
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/careweave/{job}/{uuid.uuid4().hex}"

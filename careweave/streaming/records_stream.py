@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from careweave.functions.text import clean_id
 from careweave.operators.records import RECORD_COLUMNS, Preparation, known_patient_ids, orphan_rows
+from careweave.session import path_exists, table_stream
 from careweave.sources.raw import CAREPLANS_SCHEMA, SYMPTOMS_SCHEMA, null_spellings
 
 STREAM_COLUMNS = ["PATIENT", "PATHOLOGY", "SYMPTOM_LIST", "CAREPLAN_LIST", "NUM_SYMPTOMS_COMPUTED", "NUM_CAREPLANS"]
@@ -36,26 +37,23 @@ class RecordStream:
         return "/".join([self.work, *parts])
 
     def _landed(self, table: str, schema) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(self._path("landing", table))
-        except Exception:
-            return self.spark.createDataFrame([], schema)
-
-    def versions(self) -> list[int]:
-        try:
-            df = self.spark.read.parquet(self._path("records", "_committed"))
-        except Exception:
-            return []
-        return sorted(r["version"] for r in df.collect())
+        path = self._path("landing", table)
+        return self.spark.read.schema(schema).parquet(path) if path_exists(self.spark, path) else self.spark.createDataFrame([], schema)
+
+    def commits(self) -> list:
+        """(version, table, batch) of every committed batch, oldest first. Both streams share one sequence of versions."""
+        path = self._path("records", "_committed")
+        return sorted(self.spark.read.parquet(path).select("version", "table", "batch").collect()) if path_exists(self.spark, path) else []
 
     def records(self) -> DataFrame | None:
-        v = self.versions()
-        return self.spark.read.parquet(self._path("records", f"v={v[-1]}")) if v else None
+        done = self.commits()
+        return self.spark.read.parquet(self._path("records", f"v={done[-1]['version']}")) if done else None
 
     def _apply(self, table: str, schema, batch: DataFrame, batch_id: int) -> None:
-        version = (0 if table == "symptoms" else 1) + 2 * batch_id
-        if version in self.versions():
+        done = self.commits()
+        if any((c["table"], c["batch"]) == (table, batch_id) for c in done):
             return
+        version = done[-1]["version"] + 1 if done else 0
         rows = _loaded(batch, schema)
         # Land the batch (overwriting its own folder on replay) and quarantine orphans.
         rows.write.mode("overwrite").parquet(self._path("landing", table, f"batch={batch_id}"))
@@ -72,21 +70,11 @@ class RecordStream:
             kept = previous.join(touched, "PATIENT", "left_anti")
             fresh = kept.unionByName(fresh)
         fresh.write.mode("overwrite").parquet(self._path("records", f"v={version}"))
-        self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(
+        self.spark.createDataFrame([(version, table, batch_id)], "version long, table string, batch long").write.mode("append").parquet(
             self._path("records", "_committed"))
 
-    def run(self, source_dir: str, table: str, glob: str, checkpoint: str) -> None:
+    def run(self, source_dir: str, table: str, checkpoint: str) -> None:
+        """Process the files of ``table`` that are there now and not yet in the records."""
         schema = SYMPTOMS_SCHEMA if table == "symptoms" else CAREPLANS_SCHEMA
-        stream = (
-            self.spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", 1)
-            .option("pathGlobFilter", glob)
-            .parquet(source_dir)
-        )
-        q = (
-            stream.writeStream.foreachBatch(lambda df, bid: self._apply(table, schema, df, bid))
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        q.awaitTermination()
+        writer = table_stream(self.spark, source_dir, table, schema).writeStream.foreachBatch(lambda df, batch: self._apply(table, schema, df, batch))
+        writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()

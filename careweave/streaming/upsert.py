@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from careweave.session import path_exists, table_stream
 from careweave.sources.raw import CAREPLANS_SCHEMA
 
 PLAN_COLUMNS = [f.name for f in CAREPLANS_SCHEMA.fields]
@@ -50,15 +51,12 @@ class CareplanUpsert:
     the table unchanged.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, target_dir: str, checkpoint: str, glob: str = "*.parquet"):
-        self.spark, self.source_dir, self.target_dir, self.checkpoint, self.glob = spark, source_dir, target_dir, checkpoint, glob
+    def __init__(self, spark: SparkSession, source_dir: str, target_dir: str, checkpoint: str):
+        self.spark, self.source_dir, self.target_dir, self.checkpoint = spark, source_dir, target_dir, checkpoint
 
     def committed(self) -> list[int]:
-        try:
-            df = self.spark.read.parquet(f"{self.target_dir}/_committed")
-        except Exception:
-            return []
-        return sorted(r["batch"] for r in df.select("batch").collect())
+        path = f"{self.target_dir}/_committed"
+        return sorted(r["batch"] for r in self.spark.read.parquet(path).select("batch").collect()) if path_exists(self.spark, path) else []
 
     def current(self) -> DataFrame | None:
         done = self.committed()
@@ -76,13 +74,8 @@ class CareplanUpsert:
 
     def run(self) -> DataFrame:
         """Process every file available now, then return the merged table."""
-        stream = (
-            self.spark.readStream.schema(CAREPLANS_SCHEMA)
-            .option("maxFilesPerTrigger", 1)
-            .option("pathGlobFilter", self.glob)
-            .parquet(self.source_dir)
-            .select(*PLAN_COLUMNS, F.col("_metadata.row_index").alias("_row"))
-        )
+        stream = table_stream(self.spark, self.source_dir, "careplans", CAREPLANS_SCHEMA)
+        stream = stream.select(*PLAN_COLUMNS, F.col("_metadata.row_index").alias("_row"))
         q = (
             stream.writeStream.foreachBatch(self._merge)
             .option("checkpointLocation", self.checkpoint)
