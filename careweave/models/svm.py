@@ -137,7 +137,7 @@ def sample_landmarks(df: DataFrame, inputs: SvmInputs, m: int, seed: int) -> np.
     return inputs.dense(batch)
 
 
-def fit_stacked(train: DataFrame, model: StackedSvm, tolerance: float = 0.01, lr: float = 0.05, most: int = 1000) -> StackedSvm:
+def fit_stacked(train: DataFrame, model: StackedSvm, tolerance: float = 0.02, lr: float = 0.25, most: int = 1000) -> StackedSvm:
     """Train every slot of ``model`` together; ``train`` has idx, num, y, w, fold.
 
     Passes go on until ten of them lower no slot's objective by more than the
@@ -161,6 +161,7 @@ def fit_stacked(train: DataFrame, model: StackedSvm, tolerance: float = 0.01, lr
         blk[:-1, :] = 1.0 / C[i]
         reg_mask[offsets[i] : offsets[i + 1]] = blk.ravel()
     losses: list[np.ndarray] = []
+    best = theta.copy()
     while len(losses) < 11 or (losses[-11] - losses[-1] > tolerance * losses[-11]).any():
         if len(losses) >= most:
             raise RuntimeError(f"the fit has not settled after {most} passes")
@@ -198,10 +199,15 @@ def fit_stacked(train: DataFrame, model: StackedSvm, tolerance: float = 0.01, lr
         tot = partition_sums(cols, grad, total + len(model.slots) + 1)
         bc.destroy()
         n = max(tot[-1], 1.0)
-        losses.append(tot[total:-1] + np.add.reduceat(reg_mask * theta * theta, offsets[:-1]) / 2)
+        # Long steps may overshoot, so each slot keeps the weights with its lowest objective.
+        now = tot[total:-1] + np.add.reduceat(reg_mask * theta * theta, offsets[:-1]) / 2
+        least = np.minimum(losses[-1], now) if losses else now
+        better = np.repeat(now <= least, sizes)
+        best[better] = theta[better]
+        losses.append(least)
         g = (tot[:total] + reg_mask * theta) / n
         theta = opt.step(theta, g)
-    model.weights = [theta[offsets[i] : offsets[i + 1]].reshape(shapes[i]) for i in range(len(model.slots))]
+    model.weights = [best[offsets[i] : offsets[i + 1]].reshape(shapes[i]) for i in range(len(model.slots))]
     return model
 
 

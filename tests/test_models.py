@@ -69,7 +69,7 @@ def test_rbf_separates_rings_where_linear_cannot(spark):
     land = svm.sample_landmarks(df, inputs, 64, 1)
     maps = [svm.KernelMap("linear"), svm.nystrom("rbf", 0.5, land)]
     model = svm.StackedSvm(inputs, maps, [svm.ModelSlot(0, 1.0, 0), svm.ModelSlot(1, 1.0, 0)], 3)
-    model = svm.fit_stacked(df, model, iterations=150, lr=0.1)
+    model = svm.fit_stacked(df, model, lr=0.1)
     counts = svm.fold_counts(df, model, [0, 1], 2)
     lin, rbf = svm.accuracy_from_counts(counts[0]), svm.accuracy_from_counts(counts[1])
     assert rbf > 0.9 and lin < 0.7
