@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         return spark.read.parquet(path)
 
     ways = written(links.where("a <> b").select("a", "b").union(links.where("a <> b").select("b", "a")).distinct())
-    labels = written(ways.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")))
+    labels = ways.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component"))
     while True:
         near = ways.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("near"))
         moved = labels.join(near, F.col("node") == F.col("a")).select("node", "component", F.least("component", "near").alias("low"))

@@ -134,14 +134,13 @@ def candidate_links(sets: DataFrame, threshold: float, recall: float, bucket: in
     # At the root all sets of a run share one path, and the pivot is nobody.
     start = sets.select("node", nothing.alias("pivot"), F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs).cast("long"))).alias("path"), "sketch")
     start = start.withColumn("pivot_sketch", F.lit(bytes(4 * HASHES)))
-    links, step = [], _written(start.mapInArrow(partial(_step, last=False), "node long, pivot long, path long"))
+    links, small, step = [], [], _written(start.mapInArrow(partial(_step, last=False), "node long, pivot long, path long"))
     for level in range(depth):
         members = step.where("path is not null").select("node", "path")
         sizes = members.groupBy("path").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("node", "path"), "node")).alias("first"))
         sizes = sizes.where("size > 1").select("path", "size", F.col("first.node").alias("pivot"))
         members = _written(members.join(sizes, "path"))
-        small = members.where(F.col("size") <= bucket).join(sets, "node").select("path", "node", "sketch")
-        links.append(_written(small.repartition("path").sortWithinPartitions("path").mapInArrow(_compare, "a long, b long")))
+        small.append(members.where(F.col("size") <= bucket).select("path", "node"))
         large = members.where(F.col("size") > bucket)
         if large.isEmpty():
             break
@@ -149,7 +148,10 @@ def candidate_links(sets: DataFrame, threshold: float, recall: float, bucket: in
         large = large.join(pivots, "pivot").join(sets, "node").select("node", "pivot", "path", "sketch", "pivot_sketch")
         step = _written(large.mapInArrow(partial(_step, last=level == depth - 1), "node long, pivot long, path long"))
         links.append(step.where("path is null").select(F.col("node").alias("a"), F.col("pivot").alias("b")))
-    return reduce(DataFrame.union, links)
+    # Paths of different steps differ, so the small buckets of all steps are compared in one go.
+    buckets = reduce(DataFrame.union, small).join(sets, "node").select("path", "node", "sketch")
+    compared = buckets.repartition("path").sortWithinPartitions("path").mapInArrow(_compare, "a long, b long")
+    return reduce(DataFrame.union, links, compared)
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -183,7 +185,7 @@ def _count_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterato
         root = node[_groups_of(similar)]
         if group["across"][0].as_py():  # pairs inside a block are counted where the block meets itself
             similar &= block[:, None] != block[None, :]
-        yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(similar @ copies), pa.array(root)], names=["node", "links", "other"])
+        yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(similar @ copies), pa.array(root), group["split"].combine_chunks()], names=["node", "links", "other", "split"])
 
 
 def similar_documents(docs: DataFrame, threshold: float = 0.8, width: int = 5, recall: float = 0.999, block_tokens: int = 1_000_000) -> DataFrame:
@@ -215,9 +217,14 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, width: int = 5, r
     whole = whole.where("node = found").drop("found").dropDuplicates(["node"])
     meets = F.explode(F.expr("transform(sequence(0L, blocks - 1), other -> named_struct("
         "'group', xxhash64(component, least(block, other), greatest(block, other)), 'across', block <> other))"))
-    pairs = groups.select("node", "copies", "block", meets.alias("meets")).select("node", "copies", "block", "meets.*").join(whole, "node").repartition("group").sortWithinPartitions("group")
-    links = _written(pairs.mapInArrow(partial(_count_links, threshold=threshold), "node long, links long, other long"))
-    classes = connected_components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
+    pairs = groups.select("node", "copies", "block", (F.col("blocks") > 1).alias("split"), meets.alias("meets"))
+    pairs = pairs.select("node", "copies", "block", "split", "meets.*").join(whole, "node").repartition("group").sortWithinPartitions("group")
+    links = _written(pairs.mapInArrow(partial(_count_links, threshold=threshold), "node long, links long, other long, split boolean"))
+    # A group in one block is connected already; those in several blocks are connected across them.
+    classes = links.where("not split").select("node", F.col("other").alias("component"))
+    across = links.where("split").select(F.col("node").alias("a"), F.col("other").alias("b"))
+    if not across.isEmpty():
+        classes = classes.union(connected_components(across))
     counted = links.groupBy("node").agg(F.sum("links").alias("links"))
     named = sets.join(counted, "node", "left").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("first_id").alias("class_id"))
