@@ -1,9 +1,9 @@
 """Feature encoding: vocabulary, multi-hot and one-hot flags, scalers, presets.
 
 Vocabularies (distinct symptom tokens and plan names) and demographic values
-are small, so they are collected to the driver with a size check and used as
-literal lookups inside narrow projections; no record-sized shuffle is needed to
-encode a record.
+name a model's inputs, so they are held on the driver with the model and used
+as literal lookups inside narrow projections; no record-sized shuffle is needed
+to encode a record.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careweave.operators.util import collect_bounded, lookup_map
+from careweave.operators.util import lookup_map
 
 SYMPTOM_PREFIX = "SYMPTOM__"
 CAREPLAN_PREFIX = "CAREPLAN__"
@@ -47,7 +47,7 @@ def build_vocabulary(records: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Driver-side vocabulary: sorted tokens per kind (bounded by a size check)."""
+    """Sorted tokens per kind, held on the driver as the layout of a model's inputs."""
 
     symptoms: list[str]
     careplans: list[str]
@@ -58,7 +58,7 @@ class Vocabulary:
 
     @classmethod
     def from_table(cls, vocab: DataFrame) -> "Vocabulary":
-        rows = collect_bounded(vocab.select("kind", "token", "idx"), what="vocabulary")
+        rows = vocab.select("kind", "token", "idx").collect()
         by_kind: dict[str, list] = {"symptom": [], "careplan": []}
         for r in sorted(rows, key=lambda r: (r["kind"], r["idx"])):
             by_kind[r["kind"]].append(r["token"])
@@ -116,7 +116,7 @@ def flags_to_names(df: DataFrame, feature_names: list[str], prefix: str) -> Colu
 
 @dataclass
 class Dummies:
-    """Distinct raw demographic values per attribute (bounded), in sorted order."""
+    """Distinct raw demographic values per attribute, in sorted order."""
 
     values: dict[str, list[str]] = field(default_factory=dict)
 
@@ -126,7 +126,7 @@ class Dummies:
         tbl = parts[0]
         for p in parts[1:]:
             tbl = tbl.unionByName(p)
-        rows = collect_bounded(tbl, what="demographic values")
+        rows = tbl.collect()
         vals = {c: sorted(r["value"] for r in rows if r["attr"] == c) for c in cols}
         return cls(vals)
 

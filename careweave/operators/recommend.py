@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careweave.functions.text import clean_id, clean_text
-from careweave.operators.util import broadcast_if_small, lookup_map
+from careweave.operators.util import lookup_map
 
 
 def pathology_counts(symptoms: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def careplan_prevalence(train: DataFrame, label: str = "PATHOLOGY") -> DataFrame
         .groupBy(label, "careplan")
         .agg(F.count(F.lit(1)).alias("records"))
     )
-    return has.join(broadcast_if_small(sizes), label, "inner").select(
+    return has.join(sizes, label, "inner").select(
         label, "careplan", F.col("records").cast("bigint").alias("records"),
         (F.col("records") / F.col("class_size")).alias("prevalence"),
     )
@@ -135,13 +135,12 @@ def lookup_coverage(lookup: DataFrame) -> DataFrame:
 def find_features(requests: DataFrame, feature_names: DataFrame) -> DataFrame:
     """(request, keyword, feature) where the lower-cased feature name contains the keyword.
 
-    ``feature_names`` has one column ``feature``; it is a vocabulary-sized table,
-    broadcast after a size check, so the containment test runs map-side.
+    ``feature_names`` has one column ``feature``.
     """
     kw = requests.select("request_id", F.explode(F.array_distinct("keywords")).alias("keyword")).where(
         F.col("keyword").isNotNull()
     )
-    names = broadcast_if_small(feature_names.select("feature", F.lower("feature").alias("_low")))
+    names = feature_names.select("feature", F.lower("feature").alias("_low"))
     return kw.join(names, F.col("_low").contains(F.lower(F.col("keyword"))), "inner").select(
         "request_id", "keyword", "feature"
     )
@@ -175,3 +174,16 @@ def symptom_indices(col, symptom_tokens: list[str]):
     """Vocabulary positions of a list of known symptom names."""
     m = lookup_map(symptom_tokens, list(range(len(symptom_tokens))))
     return F.array_sort(F.filter(F.transform(col, lambda t: F.try_element_at(m, t)), lambda i: i.isNotNull()))
+
+
+def symptom_hits(requests: DataFrame, pairs: DataFrame, places: int) -> DataFrame:
+    """Requests with ``hits``: for each place, how many of the known symptoms go with it.
+
+    ``pairs`` (token, place) says which places, numbered from 0, a symptom goes
+    with. Each distinct list of symptoms is looked up once.
+    """
+    by_token = pairs.groupBy("token").agg(F.collect_set("place").alias("places"))
+    lists = requests.select("known_symptoms").distinct().select("known_symptoms", F.explode("known_symptoms").alias("token"))
+    found = lists.join(by_token, "token").groupBy("known_symptoms").agg(F.flatten(F.collect_list("places")).alias("found"))
+    counts = F.transform(F.sequence(F.lit(0), F.lit(places - 1)), lambda i: F.size(F.filter(F.coalesce("found", F.array().cast("array<int>")), lambda p: p == i)).cast("double"))
+    return requests.join(found, "known_symptoms", "left").withColumn("hits", counts).drop("found")

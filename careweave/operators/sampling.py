@@ -9,11 +9,11 @@ over as many tasks as it has buckets.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careweave.operators.util import broadcast_if_small
-
 KEY = ("PATIENT", "PATHOLOGY")
 
 
@@ -24,10 +24,10 @@ def class_sizes(df: DataFrame, label: str = "PATHOLOGY") -> DataFrame:
 def drop_rare_classes(df: DataFrame, label: str = "PATHOLOGY", min_count: int = 2) -> DataFrame:
     """Rows whose class has at least ``min_count`` rows, with ``class_size``.
 
-    The class table is one row per class and joins back by broadcast.
+    The class table has one row per class; a small one is broadcast at run time.
     """
     sizes = class_sizes(df, label).where(F.col("class_size") >= min_count)
-    return df.join(broadcast_if_small(sizes), label, "inner")
+    return df.join(sizes, label, "inner")
 
 
 def encode_labels(df: DataFrame, label: str = "PATHOLOGY") -> DataFrame:
@@ -59,7 +59,7 @@ def rank_within_class(
     before = Window.partitionBy(label).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     inner = Window.partitionBy(label, "_bucket").orderBy("_order", *tie)
-    ranked = b.join(broadcast_if_small(offsets), [label, "_bucket"], "inner")
+    ranked = b.join(offsets, [label, "_bucket"], "inner")
     return ranked.withColumn("_rank", (F.col("_offset") + F.row_number().over(inner) - 1).cast("long")).drop(
         "_order", "_bucket", "_offset"
     )
@@ -71,16 +71,15 @@ def split_quotas(sizes: DataFrame, label: str, test_size: float) -> DataFrame:
     n rows, ceil(test_size * n) go to test. Each class gets
     floor(size * n_train / n) training rows, and the left-over training slots
     go to the classes with the largest fractional remainder, ties by class name.
-    Works on the class table (one row per class).
+    Works on the class table (one row per class), in whole numbers.
     """
     tot = Window.partitionBy(F.lit(1))
     with_n = sizes.withColumn("_n", F.sum("class_size").over(tot))
     with_n = with_n.withColumn("_n_test", F.ceil(F.col("_n") * F.lit(test_size) - F.lit(1e-9)).cast("long"))
     with_n = with_n.withColumn("_n_train", F.col("_n") - F.col("_n_test"))
-    prod = F.col("class_size") * F.col("_n_train")
-    with_n = with_n.withColumn("_base", F.floor(prod / F.col("_n")).cast("long")).withColumn(
-        "_rem", (prod % F.col("_n")).cast("long")
-    )
+    # The product of two counts may exceed a long.
+    with_n = with_n.withColumn("_share", F.col("class_size").cast("decimal(19,0)") * F.col("_n_train").cast("decimal(19,0)"))
+    with_n = with_n.withColumn("_base", F.expr("_share div _n")).withColumn("_rem", F.expr("cast(_share % _n as bigint)"))
     with_n = with_n.withColumn("_left", F.col("_n_train") - F.sum("_base").over(tot))
     order = Window.partitionBy(F.lit(1)).orderBy(F.desc("_rem"), F.asc(label))
     with_n = with_n.withColumn("_pos", F.row_number().over(order))
@@ -99,7 +98,7 @@ def stratified_split(
     quotas = split_quotas(class_sizes(df, label), label, test_size)
     h = seeded_hash(seed, key)
     ranked = rank_within_class(df, label, h, F.substring(h, 1, 3), list(key))
-    joined = ranked.join(broadcast_if_small(quotas.select(label, "train_quota")), label, "inner")
+    joined = ranked.join(quotas.select(label, "train_quota"), label, "inner")
     return joined.withColumn(
         "split", F.when(F.col("_rank") < F.col("train_quota"), F.lit("train")).otherwise(F.lit("test"))
     ).drop("_rank", "train_quota")
@@ -112,19 +111,22 @@ def stratified_folds(
 
     Rows are dealt round-robin inside each class (shuffled by a seeded hash, or
     in key order), starting where the previous class (in label order) stopped,
-    so overall fold sizes also stay within one row of each other.
+    so overall fold sizes also stay within one row of each other. In key order
+    the buckets are the first three characters after the prefix that all keys share.
     """
     if shuffle:
         order = seeded_hash(seed, key)
         bucket = F.substring(order, 1, 3)
     else:
         order = F.concat_ws("\u0000", *[F.col(c) for c in key])
-        bucket = F.substring(F.col(key[0]), 1, 3)
+        ends = train.agg(F.min(key[0]).alias("low"), F.max(key[0]).alias("high")).first()
+        shared = len(os.path.commonprefix([ends["low"] or "", ends["high"] or ""]))
+        bucket = F.substring(F.col(key[0]), 1, shared + 3)
     ranked = rank_within_class(train, label, order, bucket, list(key))
     sizes = class_sizes(train, label)
     before = Window.partitionBy(F.lit(1)).orderBy(label).rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.withColumn("_start", F.coalesce(F.sum("class_size").over(before), F.lit(0))).select(label, "_start")
-    joined = ranked.join(broadcast_if_small(starts), label, "inner")
+    joined = ranked.join(starts, label, "inner")
     return joined.withColumn("fold", ((F.col("_rank") + F.col("_start")) % F.lit(k)).cast("int")).drop("_rank", "_start")
 
 

@@ -1,38 +1,10 @@
-"""Small shared helpers: checked broadcasts, bounded collections, literal lookups."""
+"""Small shared helpers: literal lookups and unions."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows a side may have to be broadcast or pulled to the driver.
-# Vocabularies, class tables and per-class statistics stay far below it; a
-# table above it is an error rather than a silent driver blow-up.
-MAX_SMALL_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> DataFrame:
-    """A broadcast copy of ``df`` when it has at most ``max_rows`` rows, else ``df`` itself.
-
-    The small side is computed once (one bounded collect) and handed to the
-    join as a local table of known size, so the join's plan does not compute
-    it a second time. A larger side is returned unhinted and the join is left
-    to AQE (shuffle join, skew splitting).
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
-
-
-def collect_bounded(df: DataFrame, max_rows: int = MAX_SMALL_ROWS, what: str = "table") -> list:
-    """Collect a small table to the driver, refusing anything above ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; too large to hold on the driver")
-    return rows
-
-
 def lookup_map(keys: list, values: list) -> Column:
     """A constant map column built from two driver-side lists (a single literal)."""
     return F.map_from_arrays(F.lit(list(keys)), F.lit(list(values)))

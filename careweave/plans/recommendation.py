@@ -14,7 +14,7 @@ from careweave.functions.scores import argmax, sigmoid, softmax, top_k
 from careweave.operators import features as feat
 from careweave.operators import recommend as rec
 from careweave.operators import sampling
-from careweave.operators.util import collect_bounded, lookup_map
+from careweave.operators.util import lookup_map
 from careweave.plans.common import checkpointed_records, load_preparation
 from careweave.plans.encoding import CLASSES_CTE, VOCAB_CTE
 from careweave.plans.sqltext import PREPARATION_CTES, clean_id, clean_text
@@ -202,29 +202,17 @@ def class_symptom_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     """Per request, an array of class scores in label order, and the class names.
 
     A class's score is the number of the request's known symptoms that occur in
-    that class's complete records. The (symptom -> classes) table is bounded by
-    vocabulary x classes and travels as one literal map; requests are scored
-    map-side with no join.
+    that class's complete records.
     """
     complete = checkpointed_records(spark, data_dir)
     kept = sampling.drop_rare_classes(complete, min_count=2)
-    classes = [r["PATHOLOGY"] for r in collect_bounded(kept.select("PATHOLOGY").distinct(), what="classes")]
+    classes = [r["PATHOLOGY"] for r in kept.select("PATHOLOGY").distinct().collect()]
     classes.sort()
-    pos = {c: i for i, c in enumerate(classes)}
-    pairs = collect_bounded(
-        kept.select("PATHOLOGY", F.explode("SYMPTOM_LIST").alias("token")).distinct(), what="symptom-class pairs"
-    )
-    by_token: dict[str, list[int]] = {}
-    for r in pairs:
-        by_token.setdefault(r["token"], []).append(pos[r["PATHOLOGY"]])
-    tokens = sorted(by_token)
-    m = lookup_map(tokens, [sorted(by_token[t]) for t in tokens])
+    place = F.element_at(lookup_map(classes, list(range(len(classes)))), F.col("PATHOLOGY"))
+    pairs = kept.select(F.explode("SYMPTOM_LIST").alias("token"), place.alias("place")).distinct()
     vocab = feat.Vocabulary.from_records(complete)
     reqs = rec.build_request_features(_requests(spark, data_dir), vocab.symptoms)
-    hits = F.flatten(F.transform("known_symptoms", lambda t: F.coalesce(F.try_element_at(m, t), F.array().cast("array<int>"))))
-    n = len(classes)
-    scores = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.size(F.filter(hits, lambda x: x == i)).cast("double"))
-    return reqs.select("request_id", scores.alias("scores")), classes
+    return rec.symptom_hits(reqs, pairs, len(classes)).select("request_id", F.col("hits").alias("scores")), classes
 
 
 def top_k_scores(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -288,21 +276,12 @@ def sigmoid_threshold(spark: SparkSession, data_dir: str, threshold: float = 0.5
     """Per (request, plan): sigmoid of (known symptoms seen with that plan - 2), flagged at >= threshold."""
     complete = checkpointed_records(spark, data_dir)
     vocab = feat.Vocabulary.from_records(complete)
-    pos = {p: i for i, p in enumerate(vocab.careplans)}
-    pairs = collect_bounded(
-        complete.select(F.explode("SYMPTOM_LIST").alias("token"), "CAREPLAN_LIST")
-        .select("token", F.explode("CAREPLAN_LIST").alias("plan")).distinct(),
-        what="symptom-plan pairs",
-    )
-    by_token: dict[str, list[int]] = {}
-    for r in pairs:
-        by_token.setdefault(r["token"], []).append(pos[r["plan"]])
-    tokens = sorted(by_token)
-    m = lookup_map(tokens, [sorted(by_token[t]) for t in tokens])
+    place = F.element_at(lookup_map(vocab.careplans, list(range(len(vocab.careplans)))), F.col("plan"))
+    pairs = complete.select(F.explode("SYMPTOM_LIST").alias("token"), "CAREPLAN_LIST").select("token", F.explode("CAREPLAN_LIST").alias("plan"))
+    pairs = pairs.distinct().select("token", place.alias("place"))
     reqs = rec.build_request_features(_requests(spark, data_dir), vocab.symptoms)
-    hits = F.flatten(F.transform("known_symptoms", lambda t: F.coalesce(F.try_element_at(m, t), F.array().cast("array<int>"))))
-    n = len(vocab.careplans)
-    logits = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.size(F.filter(hits, lambda x: x == i)).cast("double") - 2.0)
+    reqs = rec.symptom_hits(reqs, pairs, len(vocab.careplans))
+    logits = F.transform("hits", lambda n: n - 2.0)
     out = reqs.select("request_id", F.posexplode(sigmoid(logits)).alias("pos", "probability"))
     return out.select(
         "request_id",

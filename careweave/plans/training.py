@@ -21,7 +21,7 @@ from careweave.models import neural, svm
 from careweave.operators import features as feat
 from careweave.operators import metrics, sampling
 from careweave.operators import recommend as rec
-from careweave.operators.util import broadcast_if_small, collect_bounded, lookup_map
+from careweave.operators.util import lookup_map
 from careweave.plans.common import checkpointed_records
 from careweave.plans.encoding import require_trainable
 from careweave.session import ensure_checkpoint_dir, new_run_dir
@@ -65,9 +65,11 @@ def training_set(
     # dummies, min/max, classes): cache it once instead of re-preparing per action.
     complete = checkpointed_records(spark, data_dir).persist()
     design = feat.fit_clinical_design(complete, preset)
+    with feat.case_sensitive(spark):
+        require_trainable(feat.feature_table(complete, design.vocab, design.dummies, design.stats), min_count=min_count)
     kept = sampling.drop_rare_classes(complete, min_count=min_count).drop("class_size")
     split = sampling.stratified_split(kept)
-    classes = sorted(r["PATHOLOGY"] for r in collect_bounded(kept.select("PATHOLOGY").distinct(), what="classes"))
+    classes = sorted(r["PATHOLOGY"] for r in kept.select("PATHOLOGY").distinct().collect())
     if len(classes) < 2:
         raise ValueError("fewer than two classes remain after dropping rare ones")
     cmap = lookup_map(classes, list(range(len(classes))))
@@ -75,8 +77,8 @@ def training_set(
     enc = enc.withColumn("y", F.element_at(cmap, F.col("PATHOLOGY")).cast("int")).withColumn(
         "plans", feat.token_indices("CAREPLAN_LIST", design.vocab.careplans)
     )
-    counts = {r["PATHOLOGY"]: r["n"] for r in collect_bounded(
-        split.where(F.col("split") == "train").groupBy("PATHOLOGY").agg(F.count(F.lit(1)).alias("n")), what="class counts")}
+    counts = {r["PATHOLOGY"]: r["n"] for r in
+              split.where(F.col("split") == "train").groupBy("PATHOLOGY").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_train = sum(counts.values())
     weights = [n_train / (len(counts) * counts[c]) if counts.get(c) else 0.0 for c in classes]
     enc = enc.withColumn("w", F.element_at(F.lit(weights), F.col("y") + 1).cast("double"))
@@ -334,9 +336,10 @@ def train_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     pred = model.transform(vec.where(F.col("split") == "test")).select(
         F.element_at(names, F.col("label").cast("int") + 1).alias("label"),
         F.element_at(names, F.col("prediction").cast("int") + 1).alias("prediction"),
-    )
+    ).persist()
     metrics.accuracy(pred).coalesce(1).write.parquet(f"{out_dir}/accuracy")
     metrics.classification_report(pred).coalesce(1).write.parquet(f"{out_dir}/report")
+    pred.unpersist()
     imp = model.featureImportances.toArray()
     tokens = ts.design.vocab.symptoms
     order = sorted(range(len(tokens)), key=lambda i: (-imp[i], i))[:15]
@@ -510,7 +513,7 @@ def _ranked_recommendations(scored: DataFrame, classes: list[str], lookup: DataF
         F.element_at(names, F.col("t.idx") + 1).alias("ranked_pathology"),
         F.bround(F.col("t.score"), 4).alias("confidence"),
     )
-    lk = broadcast_if_small(lookup.withColumnRenamed("PATHOLOGY", "ranked_pathology"))
+    lk = lookup.withColumnRenamed("PATHOLOGY", "ranked_pathology")
     return ranked.join(lk, "ranked_pathology", "left").withColumn(
         "careplans", F.coalesce("careplans", F.array().cast("array<string>"))
     )
@@ -619,7 +622,7 @@ def train_plain_svm_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     _, ranked, fallback = frequency_parts(spark, data_dir)
     paths = pred.select(F.col("predicted_pathology").alias("pathology")).distinct()
     plans = rec.recommend_by_frequency(paths, ranked, fallback).withColumnRenamed("pathology", "predicted_pathology")
-    out = pred.join(broadcast_if_small(plans.select("predicted_pathology", "careplans")), "predicted_pathology", "left").select(
+    out = pred.join(plans.select("predicted_pathology", "careplans"), "predicted_pathology", "left").select(
         "PATIENT", "PATHOLOGY", "predicted_pathology", "careplans").persist()
     out.count()
     fit.ts.release()
@@ -658,7 +661,7 @@ def predict_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     pred = svm_predictions(fit, rows, fit.best_slot, ["request_id"]).select("request_id", F.col("predicted_pathology").alias("pathology"))
     _, ranked, fallback = frequency_parts(spark, data_dir)
     plans = rec.recommend_by_frequency(pred.select("pathology").distinct(), ranked, fallback)
-    out = pred.join(broadcast_if_small(plans.select("pathology", "careplans")), "pathology", "left").persist()
+    out = pred.join(plans.select("pathology", "careplans"), "pathology", "left").persist()
     out.count()
     fit.ts.release()
     return out.select("request_id", "pathology", "careplans")

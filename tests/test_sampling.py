@@ -48,6 +48,22 @@ def test_folds_balanced(spark):
         assert len(totals) == k and max(totals) - min(totals) <= 3
 
 
+def test_many_classes_and_ids_with_one_prefix(spark):
+    rows = [(f"patient-2024-{i:06d}", f"c{i % 100:02d}") for i in range(4000)]
+    df = spark.createDataFrame(rows, "PATIENT string, PATHOLOGY string")
+    folds = sampling.stratified_folds(df, k=5, shuffle=False).groupBy("PATHOLOGY", "fold").count().collect()
+    assert len(folds) == 500 and {r["count"] for r in folds} == {8}
+    split = sampling.stratified_split(df).groupBy("PATHOLOGY", "split").count().collect()
+    assert {(r.split, r["count"]) for r in split} == {("train", 32), ("test", 8)}
+
+
+def test_quotas_of_very_large_classes(spark):
+    sizes = [("a", 30_000_000_001), ("b", 69_999_999_999)]
+    df = spark.createDataFrame(sizes, "PATHOLOGY string, class_size long")
+    quotas = {r.PATHOLOGY: r.train_quota for r in sampling.split_quotas(df, "PATHOLOGY", 0.2).collect()}
+    assert quotas == {"a": 24_000_000_001, "b": 55_999_999_999}
+
+
 def test_class_weights(spark):
     df = spark.createDataFrame([("a",), ("a",), ("a",), ("b",)], "PATHOLOGY string")
     w = {r.PATHOLOGY: r.weight for r in sampling.balanced_class_weights(df).collect()}
