@@ -128,34 +128,7 @@ def approx_patients_per_pathology(symptoms: DataFrame, rsd: float = 0.02) -> Dat
     )
 
 
-def symptom_sketch(symptoms: DataFrame, depth: int = 7, width: int = 1024, seed: int = 42) -> DataFrame:
-    """Count-min sketch of rows per symptom token as a (row, bucket, count) table.
-
-    Each row adds 1 to one bucket per sketch row for every distinct token it
-    mentions. The table has at most ``depth * width`` rows, is built with
-    map-side partial counts, and two sketches of disjoint inputs merge by
-    summing counts per (row, bucket).
-    """
-    toks = symptoms.select(F.explode(F.array_distinct(parse_symptoms("SYMPTOMS"))).alias("token"))
-    hashed = toks.select(F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row"), "token")
-    return (
-        hashed.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "row", "token"), F.lit(width)))
-        .groupBy("row", "bucket")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-
-
-def approx_symptom_frequency(symptoms: DataFrame, depth: int = 7, width: int = 1024, seed: int = 42) -> DataFrame:
-    """Estimated rows per token from a count-min sketch: never below the true count.
-
-    With width w the error exceeds e/w of all rows only with probability
-    e^-depth per token (w=1024, depth=7: 0.27% of rows, 0.09%).
-    """
-    sketch = symptom_sketch(symptoms, depth, width, seed)
-    tokens = symptoms.select(F.explode(parse_symptoms("SYMPTOMS")).alias("token")).distinct()
-    probes = tokens.select("token", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row")).withColumn(
-        "bucket", F.pmod(F.xxhash64(F.lit(seed), "row", "token"), F.lit(width))
-    )
-    # The sketch holds at most depth * width rows: a proven bound for a broadcast.
-    est = probes.join(F.broadcast(sketch), ["row", "bucket"], "inner")
-    return est.groupBy("token").agg(F.min("count").cast("bigint").alias("rows"))
+def symptom_frequency(symptoms: DataFrame) -> DataFrame:
+    """Rows that mention each symptom token, each row counted once per token."""
+    tokens = symptoms.select(F.explode(F.array_distinct(parse_symptoms("SYMPTOMS"))).alias("token"))
+    return tokens.groupBy("token").agg(F.count(F.lit(1)).alias("rows"))

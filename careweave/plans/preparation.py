@@ -141,8 +141,8 @@ def approx_patients_per_pathology(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_symptom_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated raw rows mentioning each symptom token, from a count-min sketch."""
-    return profile.approx_symptom_frequency(read_table(spark, data_dir, "symptoms"))
+    """Raw rows mentioning each symptom token. The count is exact: partial counts make it as cheap as an estimate."""
+    return profile.symptom_frequency(read_table(spark, data_dir, "symptoms"))
 
 
 # ---------------------------------------------------------------- records

@@ -1,5 +1,7 @@
 """Preparation on a hand-worked case, and every SQL restatement on the given tables."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -163,17 +165,21 @@ def test_partitioning_does_not_change_records(spark, small_dir):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
-def test_approximate_counts_bounds(spark, small_dir):
-    con = duck_for(small_dir)
-    approx = {r.token: r.rows for r in preparation.approx_symptom_frequency(spark, small_dir).collect()}
-    exact = {r.token: r.rows for r in preparation.parse_symptoms_job(spark, small_dir)
-             .select(F.explode(F.array_distinct("tokens")).alias("token")).groupBy("token").count()
-             .withColumnRenamed("count", "rows").collect()}
-    total = con.execute("SELECT count(*) FROM symptoms").fetchone()[0]
-    assert set(approx) == set(exact)
-    assert all(exact[t] <= approx[t] <= exact[t] + 0.01 * total for t in exact)
-    est = {r.PATHOLOGY: r.patients for r in preparation.approx_patients_per_pathology(spark, small_dir).collect()}
-    assert all(v > 0 for v in est.values())
+def test_symptom_frequency_counts_each_row_once(spark, small_dir):
+    found = {r.token: r.rows for r in preparation.approx_symptom_frequency(spark, small_dir).collect()}
+    tokens = Counter(t for r in preparation.parse_symptoms_job(spark, small_dir).collect() for t in set(r.tokens))
+    assert found == tokens
+
+
+def test_estimated_patients_are_near_the_exact_count(spark, small_dir):
+    from careweave.functions.text import clean_id, clean_text
+    from careweave.sources.raw import read_table
+
+    rows = read_table(spark, small_dir, "symptoms").select(clean_id("PATIENT").alias("who"), clean_text("PATHOLOGY", "").alias("what"))
+    exact = {r.what: r.n for r in rows.groupBy("what").agg(F.count_distinct("who").alias("n")).collect()}
+    found = {r.PATHOLOGY: r.patients for r in preparation.approx_patients_per_pathology(spark, small_dir).collect()}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[k] - exact[k]) <= 0.06 * exact[k] for k in exact)
 
 
 def test_feature_table_round_trip(spark, small_dir):
