@@ -8,6 +8,10 @@ Words are reduced to 1024 classes: one for each of the most common words, and
 for the others one of 256 by hash. The network adds an embedding for each
 neighbour, applies tanh, and predicts a class in two steps, its group and its
 place in the group, so that neither step has more than 32 outcomes.
+
+A word's probability is that of its class times the word's share of the uses of
+its class, so that the probabilities of all words of the corpus add up to 1.
+The uses of every word are a table, which is joined to the words of the texts.
 """
 
 from __future__ import annotations
@@ -20,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careweave.llm.textarrays import chunks, list_array, word_hashes
+from careweave.llm.textarrays import chunks, list_array, row_numbers, word_hashes
+from careweave.session import new_run_dir
 
 COMMON, OTHERS, GROUP, HIDDEN = 768, 256, 32, 16
 CLASSES = COMMON + OTHERS
@@ -28,6 +33,7 @@ SIDES = (-2, -1, 1, 2)
 SHAPES = {"near": (len(SIDES), CLASSES + 1, HIDDEN), "bias": (HIDDEN,), "group": (HIDDEN, GROUP), "group_bias": (GROUP,), "place": (GROUP, HIDDEN, GROUP), "place_bias": (GROUP, GROUP)}
 SIZES = {name: int(np.prod(shape)) for name, shape in SHAPES.items()}
 SLICE = 4096
+SCORED = ["row", "word", "doc_id", "n_words", "log_likelihood"]
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,15 +42,32 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "uses"])
 
 
-def common_words(texts: DataFrame) -> np.ndarray:
-    """Hashes of the most common words of all texts, most common first."""
-    counts = texts.select("text").mapInArrow(_word_counts, "word long, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
-    top = counts.orderBy(F.desc("uses"), "word").limit(COMMON).collect()
+def word_uses(texts: DataFrame) -> DataFrame:
+    """How often each word stands in all texts: word (its hash), uses. Written once to the shared folder."""
+    path = new_run_dir(texts.sparkSession, "word-uses")
+    counts = texts.select("text").mapInArrow(_word_counts, "word long, uses long")
+    counts.groupBy("word").agg(F.sum("uses").alias("uses")).write.parquet(path)
+    return texts.sparkSession.read.parquet(path)
+
+
+def common_words(uses: DataFrame) -> np.ndarray:
+    """Hashes of the most common words, most common first."""
+    top = uses.orderBy(F.desc("uses"), "word").limit(COMMON).collect()
     return np.array([r["word"] for r in top], np.int64).view(np.uint64)
 
 
-def _classes(column: pa.Array, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The class of each word, those of its neighbours (CLASSES beyond the text's ends), and where texts start."""
+def shared_uses(uses: DataFrame, common: np.ndarray) -> np.ndarray:
+    """For each class of several words how often these are used together; 1 for the classes of one word."""
+    others = uses.where(~F.col("word").isin(common.view(np.int64).tolist()))
+    sums = others.groupBy((F.shiftrightunsigned("word", 56) % OTHERS).alias("place")).agg(F.sum("uses").alias("uses")).collect()
+    total = np.ones(CLASSES)
+    for r in sums:
+        total[COMMON + r["place"]] = r["uses"]
+    return total
+
+
+def _classes(column: pa.Array, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The class of each word, those of its neighbours (CLASSES beyond the text's ends), where texts start, and the words' hashes."""
     words, offsets = word_hashes(column)
     found = (COMMON + (words >> np.uint64(56)).astype(np.int64) % OTHERS).astype(np.int32)
     if len(common):
@@ -57,7 +80,7 @@ def _classes(column: pa.Array, common: np.ndarray) -> tuple[np.ndarray, np.ndarr
     left = np.repeat(counts, counts) - place
     padded = np.concatenate([[0, 0], found, [0, 0]])
     near = np.stack([np.where((place + s >= 0) & (s < left), padded[2 + s : 2 + s + len(found)], CLASSES) for s in SIDES])
-    return found, near, offsets
+    return found, near, offsets, words
 
 
 class WindowNetwork:
@@ -118,7 +141,7 @@ def _train(batches: Iterator[pa.RecordBatch], common: np.ndarray, start: object,
     network, gradient = WindowNetwork(start.value.copy()), WindowNetwork(np.zeros_like(start.value))
     squares, seen = np.full_like(start.value, 1e-8), 0
     for batch in chunks(batches):
-        target, near, _ = _classes(batch.column("text"), common)
+        target, near, _, _ = _classes(batch.column("text"), common)
         mixed = np.random.default_rng(len(target)).permutation(len(target))
         for first in range(0, len(target), size):
             some = mixed[first : first + size]
@@ -166,13 +189,19 @@ def train_masked_lm(docs: DataFrame, common: np.ndarray, rounds: int = 3, rate:
     return flat
 
 
-def _score(batches: Iterator[pa.RecordBatch], common: np.ndarray, parameters: object) -> Iterator[pa.RecordBatch]:
-    network = WindowNetwork(parameters.value)
+def _score(batches: Iterator[pa.RecordBatch], common: np.ndarray, shared: np.ndarray, parameters: object) -> Iterator[pa.RecordBatch]:
+    """A row for each text, with its score but for the uses of words that share a class, and a row for each of these words."""
+    network, less = WindowNetwork(parameters.value), np.log(shared)
     for batch in chunks(batches):
-        target, near, offsets = _classes(batch.column("text"), common)
+        target, near, offsets, words = _classes(batch.column("text"), common)
         scores = [network.pass_over(target[k : k + 32768], near[:, k : k + 32768]) for k in range(0, len(target), 32768)]
-        sums = np.concatenate([[0.0], np.cumsum(np.concatenate(scores, dtype=np.float64))]) if scores else np.zeros(1)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(offsets), pa.int64()), pa.array(sums[offsets[1:]] - sums[offsets[:-1]])], names=["doc_id", "n_words", "log_likelihood"])
+        sums = np.concatenate([[0.0], np.cumsum(np.concatenate(scores, dtype=np.float64) - less[target])]) if scores else np.zeros(1)
+        rows, sharing = batch.column("row").to_numpy(), np.flatnonzero(target >= COMMON)
+        # A text's own row meets no word that counts; its number as the word spreads these rows over the join.
+        columns = [batch.column("row"), batch.column("row"), batch.column("doc_id"), pa.array(np.diff(offsets), pa.int64()), pa.array(sums[offsets[1:]] - sums[offsets[:-1]])]
+        yield pa.RecordBatch.from_arrays(columns, names=SCORED)
+        columns = [pa.array(rows[row_numbers(offsets)[sharing]]), pa.array(words[sharing].view(np.int64)), *(pa.nulls(len(sharing), k) for k in (pa.int64(), pa.int64(), pa.float64()))]
+        yield pa.RecordBatch.from_arrays(columns, names=SCORED)
 
 
 def pseudo_likelihood(docs: DataFrame, rounds: int = 3, rate: float = 0.05, size: int = 4096) -> DataFrame:
@@ -181,7 +210,13 @@ def pseudo_likelihood(docs: DataFrame, rounds: int = 3, rate: float = 0.05, size
     A text without words, or null, has the sum 0 and no mean. A small corpus
     needs a smaller ``size``, the words between updates, to learn enough.
     """
-    common = common_words(_texts(docs))
+    uses = word_uses(_texts(docs))
+    common = common_words(uses)
     sent = docs.sparkSession.sparkContext.broadcast(train_masked_lm(docs, common, rounds, rate, size))
-    scored = _texts(docs).mapInArrow(partial(_score, common=common, parameters=sent), "doc_id long, n_words long, log_likelihood double")
-    return scored.withColumn("mean_log_likelihood", F.expr("try_divide(log_likelihood, n_words)"))
+    score = partial(_score, common=common, shared=shared_uses(uses, common), parameters=sent)
+    parts = _texts(docs).withColumn("row", F.monotonically_increasing_id()).mapInArrow(score, "row long, word long, doc_id long, n_words long, log_likelihood double")
+    parts = parts.join(uses.select("word", F.log("uses").alias("log_uses")), "word", "left")
+    scored = parts.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sum(F.coalesce("log_likelihood", "log_uses")).alias("log_likelihood")
+    )
+    return scored.drop("row").withColumn("mean_log_likelihood", F.expr("try_divide(log_likelihood, n_words)"))

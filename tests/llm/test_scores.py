@@ -78,6 +78,19 @@ def test_language_model_beats_word_frequencies(spark):
     assert known["log_likelihood"].sum() / known["n_words"].sum() > -np.log(50) + 0.3
 
 
+def test_words_of_one_class_score_by_their_uses(spark):
+    from careweave.llm.textarrays import word_hashes
+
+    names = [f"rare{k}" for k in range(600)]  # invented words
+    places = (word_hashes(pa.array([" ".join(names)]))[0] >> np.uint64(56)).tolist()
+    often, once = next((a, b) for k, a in enumerate(names) for j, b in enumerate(names[:k]) if places[k] == places[j])
+    common = " ".join(f"w{k}" for k in range(masked_lm.COMMON))
+    rows = [common] * 30 + [f"w1 w2 {often} w3 w4"] * 20 + [f"w1 w2 {once} w3 w4"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: r.log_likelihood for r in masked_lm.pseudo_likelihood(docs).collect()}
+    assert len(found) == 51 and abs(found[30] - found[50] - np.log(20)) < 1e-3
+
+
 def test_network_gradient():
     network = masked_lm.WindowNetwork(masked_lm.WindowNetwork.fresh().flat.astype(np.float64))
     gradient = masked_lm.WindowNetwork(np.zeros_like(network.flat))
