@@ -2,7 +2,8 @@
 
 Every run of ``gram`` characters is hashed. Of every ``window`` neighbouring
 hashes the smallest is kept, the rightmost of equal ones, with its place. Two
-texts that share ``gram + window - 1`` characters in a row share a kept hash.
+texts that share ``gram + window - 1`` characters in a row share a kept hash:
+20 of them by default, so that half a text of 40 characters is still found.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from careweave.llm.textarrays import BASE, mix, powers
 
-GRAM, WINDOW = 20, 61
+GRAM, WINDOW = 12, 9
 
 
 def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:

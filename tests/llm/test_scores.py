@@ -56,6 +56,16 @@ def test_winnowing_takes_the_rightmost_least_hash_and_finds_shared_passages():
     assert likeness(winnow("")[0], winnow("")[0]) == 1.0 and len(winnow("ab")[0]) == 1
 
 
+def test_short_texts_are_near_their_edited_text():
+    from careweave.llm.jobs import _edits
+
+    draw = random.Random(5)
+    texts = ["".join(draw.choice("abcdefghijklmnop ") for _ in range(n)) for n in range(40, 160)]  # invented
+    columns = [pa.array([0] * 120), pa.array([False] * 119 + [True]), pa.array(range(120)), pa.array(texts)]
+    found = pa.Table.from_batches(_edits(iter([pa.record_batch(columns, names=["part", "borrowed", "doc_id", "text"])])))
+    assert len(found) == 119 and min(found["near_edited"].to_pylist()) > 0 and max(found["near_next"].to_pylist()) == 0
+
+
 def test_every_document_meets_the_next(docs, texts):
     batches = in_id_order(docs).toArrow().to_batches()
     found = sorted(with_next(iter(batches)))
