@@ -7,10 +7,10 @@ the one with the smallest hash is its anchor, wherever the string occurs.
 Neighbouring strings with one anchor form a stretch, on average 16 of them.
 
 Each task reads its documents by rising id in batches. A batch's stretches are
-sorted by anchor and content (a sparse suffix array over fingerprints instead
-of bytes), merge-scanned against the task's sorted levels for repeats, and the
+sorted by the hash of their content (a sparse suffix array over fingerprints
+instead of bytes), merge-scanned against the task's sorted levels for repeats, and the
 new ones become a level; levels of equal size merge, so a stretch is moved a
-logarithmic number of times. The tasks' levels are then joined by key range:
+logarithmic number of times. The tasks' levels are then joined by anchor:
 
 * a stretch found before is covered whole;
 * stretches that share only the anchor differ somewhere. Their first documents
@@ -32,14 +32,14 @@ from careweave.llm.textarrays import Substrings, chunks, list_array, mix, text_b
 from careweave.session import new_run_dir
 
 ANCHOR = 20
-INDEX = "part int, repeats boolean, keys array<long>, docs array<long>"
+INDEX = "part int, repeats boolean, keys array<long>, docs array<long>, anchors array<int>"
 FOUND = "doc_id long, ask boolean, key long"
 
 
 class Stretches:
-    """Anchored stretches of all texts of a batch: first and last string (by start) and key; the key's upper half is the anchor's."""
+    """Anchored stretches of all texts of a batch: first and last string (by start), anchor, and the hash of the content as key."""
 
-    def __init__(self, column: pa.Array, length: int, parts: int):
+    def __init__(self, column: pa.Array, length: int):
         self.data, self.offsets = text_bytes(column)
         self.length, self.hashed = length, Substrings(self.data)
         count = max(0, len(self.data) - length + 1)
@@ -58,10 +58,8 @@ class Stretches:
         ends = inside[:-1] & ~inside[1:]
         ends[:-1] |= inside[: max(0, count - 1)] & begins[1:]
         self.last = np.flatnonzero(ends)
-        anchor = mix(least[self.first])
-        content = self.hashed.hashes(self.first, self.last + length)
-        self.keys = (anchor >> np.uint64(32) << np.uint64(32)) | (content >> np.uint64(32))
-        self.parts = (anchor % np.uint64(parts)).astype(np.int64)
+        self.anchors = mix(least[self.first])
+        self.keys = self.hashed.hashes(self.first, self.last + length)
         self.rows = np.searchsorted(self.offsets, self.first, "right") - 1
 
     def strings(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +71,7 @@ class Stretches:
 
 
 class Levels:
-    """Sorted arrays of keys, each with its first document and part; sizes grow geometrically."""
+    """Sorted arrays of keys, each with its first document and anchor; sizes grow geometrically."""
 
     def __init__(self) -> None:
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []
@@ -107,35 +105,40 @@ def _repeats(keys: np.ndarray, docs: np.ndarray, firsts: np.ndarray) -> np.ndarr
 Keyed = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def _index(batches: Iterator[pa.RecordBatch], keyed: Keyed, parts: int) -> Iterator[pa.RecordBatch]:
+def _index(batches: Iterator[pa.RecordBatch], keyed: Keyed, parts: int, anchored: bool) -> Iterator[pa.RecordBatch]:
     """Index the keys of documents that come by rising id.
 
     Yields the repeats, keys with the later documents that have them, and at
-    the end each part's distinct keys with their first documents.
+    the end each part's distinct keys with their first documents and, if
+    ``anchored``, half of each anchor's bits: equal halves by chance only lead
+    to more documents being asked.
     """
+    none = np.zeros(0, np.int64)
 
-    def rows(part: np.ndarray, repeats: bool, keys: np.ndarray, docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    def rows(part: np.ndarray, repeats: bool, keys: np.ndarray, docs: np.ndarray, places: np.ndarray, anchors: np.ndarray = none) -> pa.RecordBatch:
         columns = [pa.array(part, pa.int32()), pa.array(np.full(len(part), repeats)), list_array(keys.view(np.int64), places), list_array(docs, places)]
-        return pa.RecordBatch.from_arrays(columns, names=["part", "repeats", "keys", "docs"])
+        columns.append(list_array((anchors >> 32).astype(np.int32), places if len(anchors) else np.zeros_like(places)))
+        return pa.RecordBatch.from_arrays(columns, names=["part", "repeats", "keys", "docs", "anchors"])
 
     levels = Levels()
     for batch in chunks(batches):
-        keys, part, docs = keyed(batch)
+        keys, anchors, docs = keyed(batch)
         if not len(keys):
             continue
         order = np.lexsort((docs, keys))
-        keys, part, docs = keys[order], part[order], docs[order]
+        keys, anchors, docs = keys[order], anchors[order], docs[order]
         new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         earlier = levels.scan(keys[new])
         found = _repeats(keys, docs, np.repeat(np.minimum(earlier, docs[new]), np.diff(np.append(new, len(keys)))))
         yield rows(docs[:1] % parts, True, keys[found], docs[found], np.array([0, len(found)]))
         new = new[earlier == np.iinfo(np.int64).max]
-        levels.add(keys[new], np.stack([docs[new], part[new]]))
+        levels.add(keys[new], np.stack([docs[new], anchors[new].view(np.int64)]))
     for keys, about in levels.levels:
-        order = np.argsort(about[1], kind="stable")
-        keys, (docs, part) = keys[order], about[:, order]
+        part = (about[1].view(np.uint64) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        keys, part, (docs, anchors) = keys[order], part[order], about[:, order]
         starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        yield rows(part[starts], False, keys, docs, np.append(starts, len(part)))
+        yield rows(part[starts], False, keys, docs, np.append(starts, len(part)), anchors if anchored else none)
 
 
 def _join_levels(batches: Iterator[pa.RecordBatch], anchored: bool) -> Iterator[pa.RecordBatch]:
@@ -152,10 +155,10 @@ def _join_levels(batches: Iterator[pa.RecordBatch], anchored: bool) -> Iterator[
             if repeats:
                 yield answer(keys, docs, False)
             else:
-                held.append((keys, docs))
-    if not sum(len(k) for k, _ in held):
+                held.append((keys, docs, rows.column("anchors").flatten().to_numpy()))
+    if not sum(len(k) for k, _, _ in held):
         return
-    keys, docs = (np.concatenate(x) for x in zip(*held, strict=True))
+    keys, docs, anchors = (np.concatenate(x) for x in zip(*held, strict=True))
     del held
     order = np.lexsort((docs, keys))
     keys, docs = keys[order], docs[order]
@@ -163,9 +166,10 @@ def _join_levels(batches: Iterator[pa.RecordBatch], anchored: bool) -> Iterator[
     found = _repeats(keys, docs, np.repeat(docs[new], np.diff(np.append(new, len(keys)))))
     yield answer(keys[found], docs[found], False)
     if anchored:
-        keys, docs = keys[new], docs[new]
-        anchor = keys >> np.uint64(32)
-        starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+        anchors = anchors[order[new]]
+        by_anchor = np.argsort(anchors, kind="stable")
+        keys, docs, anchors = keys[new][by_anchor], docs[new][by_anchor], anchors[by_anchor]
+        starts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
         several = np.minimum.reduceat(docs, starts) < np.maximum.reduceat(docs, starts)
         asked = np.repeat(several, np.diff(np.append(starts, len(keys))))
         yield answer(keys[asked], docs[asked], True)
@@ -175,9 +179,9 @@ def _doc_ids(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column("doc_id").to_numpy(zero_copy_only=False)
 
 
-def _stretch_keys(batch: pa.RecordBatch, length: int, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    found = Stretches(batch.column("text"), length, parts)
-    return found.keys, found.parts, _doc_ids(batch)[found.rows]
+def _stretch_keys(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    found = Stretches(batch.column("text"), length)
+    return found.keys, found.anchors, _doc_ids(batch)[found.rows]
 
 
 def _own_keys(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
@@ -193,18 +197,18 @@ def _among(rows: np.ndarray, keys: np.ndarray, of_rows: np.ndarray, of_keys: np.
     return np.isin(tag(rows, keys), tag(of_rows, of_keys))
 
 
-def _string_keys(batch: pa.RecordBatch, length: int, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The strings in those stretches that a document is asked for."""
-    found = Stretches(batch.column("text"), length, parts)
+def _string_keys(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The strings in those stretches that a document is asked for; each is its own anchor."""
+    found = Stretches(batch.column("text"), length)
     chosen = np.flatnonzero(_among(found.rows, found.keys, *_own_keys(batch, "keys")))
     starts, hashes = found.strings(chosen)
     rows = np.repeat(found.rows[chosen], found.last[chosen] - found.first[chosen] + 1)
-    return hashes, (hashes % np.uint64(parts)).astype(np.int64), _doc_ids(batch)[rows]
+    return hashes, hashes, _doc_ids(batch)[rows]
 
 
-def _cut(batches: Iterator[pa.RecordBatch], length: int, parts: int, as_text: bool) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], length: int, as_text: bool) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
-        found = Stretches(batch.column("text"), length, parts)
+        found = Stretches(batch.column("text"), length)
         starts = np.zeros(len(found.data) + 1, np.int64)
         whole = np.flatnonzero(_among(found.rows, found.keys, *_own_keys(batch, "keys")))
         np.add.at(starts, found.first[whole], 1)
@@ -247,19 +251,19 @@ def remove_repeats(docs: DataFrame, length: int = 50, as_text: bool = False) ->
     def indexed(rows: DataFrame, keyed: Keyed, anchored: bool) -> DataFrame:
         """Repeats (and, if anchored, stretches asked for) by document, written to the shared folder."""
         path = new_run_dir(spark, "repeats")
-        index = rows.sortWithinPartitions("doc_id").mapInArrow(partial(_index, keyed=keyed, parts=parts), INDEX)
+        index = rows.sortWithinPartitions("doc_id").mapInArrow(partial(_index, keyed=keyed, parts=parts, anchored=anchored), INDEX)
         index.repartition(parts, "part").mapInArrow(partial(_join_levels, anchored=anchored), FOUND).write.parquet(path)
         return spark.read.parquet(path)
 
     def gathered(found: DataFrame, name: str) -> DataFrame:
         return found.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("key").alias(name))
 
-    stretches = indexed(texts, partial(_stretch_keys, length=length, parts=parts), True)
+    stretches = indexed(texts, partial(_stretch_keys, length=length), True)
     asked = texts.join(gathered(stretches.where("ask"), "keys"), F.col("doc_id") == F.col("of")).select("doc_id", "text", "keys")
-    strings = indexed(asked, partial(_string_keys, length=length, parts=parts), False)
+    strings = indexed(asked, partial(_string_keys, length=length), False)
     both = gathered(stretches.where("not ask"), "keys").join(gathered(strings, "strings"), "of", "full")
     rows = docs.select(F.struct(*carried).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = rows.join(both, F.col("doc_id") == F.col("of"), "left").select("row", "text", "keys", "strings")
     kind = rows.schema["row"].dataType.simpleString()
-    cut = rows.mapInArrow(partial(_cut, length=length, parts=parts, as_text=as_text), f"row {kind}, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
+    cut = rows.mapInArrow(partial(_cut, length=length, as_text=as_text), f"row {kind}, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
     return cut.select("row.*", *added)

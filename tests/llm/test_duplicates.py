@@ -3,9 +3,12 @@
 import re
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+
 from careweave.llm.components import connected_components
 from careweave.llm.jaccard_join import similar_documents
-from careweave.llm.suffix_dedup import remove_repeats
+from careweave.llm.suffix_dedup import _stretch_keys, remove_repeats
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -54,6 +57,16 @@ def test_repeats_equal_brute_force(docs, texts):
         assert found[i].part == i and found[i].row == "x"
 
 
+def test_contents_around_a_shared_passage_have_keys_of_their_own():
+    passage = "every one of these documents begins with this very passage, then "
+    rows = pa.array([f"{passage}{k:07d}" for k in range(400_000)])
+    keys, anchors, of = _stretch_keys(pa.record_batch([pa.array(range(400_000)), rows], names=["doc_id", "text"]), 50)
+    shared, uses = np.unique(anchors, return_counts=True)
+    # The last stretch of a text ends in its number, so that no two are equal.
+    last = np.append(of[1:] != of[:-1], True)
+    assert uses.max() > 300_000 and len(np.unique(keys[last])) == 400_000
+
+
 def test_empty_tables(docs):
     assert similar_documents(docs.limit(0)).count() == 0
     assert remove_repeats(docs.limit(0)).count() == 0
