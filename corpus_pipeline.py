@@ -27,13 +27,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each class of similar documents the one with the smallest id.
+    """Of each class of similar documents the row with the smallest id; one without an id only if none has one.
 
-    Rows that repeat an id are one document and stay together. Documents without an id stay.
+    Rows are numbered and written first, so that repeated and missing ids do not matter.
     """
     ship_package(spark)
-    others = similar_documents(docs).where("doc_id > class_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    path = new_run_dir(spark, "numbered-documents")
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    classes = similar_documents(numbered.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    kept = numbered.select("row", "doc_id").join(classes, "row").groupBy("class_id").agg(first).select("first.row")
+    return numbered.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -40,6 +40,15 @@ def test_similar_documents_equal_brute_force(docs, texts):
     assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {i: (group[i], links[i]) for i in sets}
 
 
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    from corpus_pipeline import keep_one_of_similar
+
+    copied, other, unnamed = ("alpha beta gamma delta epsilon zeta", "one two three four five six seven", "no id has this text of some words")
+    rows = [(5, copied), (5, copied), (None, copied), (9, copied), (9, other), (None, unnamed), (None, unnamed), (12, None), (13, "")]
+    kept = keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(5, copied), (9, other), (None, unnamed), (12, None), (13, "")], key=str)
+
+
 def test_repeats_equal_brute_force(docs, texts):
     data, first = {i: (t or "").encode() for i, t in texts}, {}
     for i, text in data.items():
