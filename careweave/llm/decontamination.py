@@ -32,8 +32,8 @@ def _small(df: DataFrame) -> DataFrame:
 
 
 def item_windows(items: DataFrame, width: int) -> DataFrame:
-    """Distinct windows of the items' words with the ids of their items. Items without an id or words have none."""
-    words = items.where("item_id is not null").select(F.col("item_id").cast("string").alias("item_id"), words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
+    """Distinct windows of the items' words with the ids of their items. Items without words have none; those without an id add none to the list."""
+    words = items.select(F.col("item_id").cast("string").alias("item_id"), words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
     starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1))))
     windows = words.select("item_id", "words", starts.alias("at")).select("item_id", F.slice("words", F.col("at"), width).alias("window"))
     return windows.groupBy("window").agg(F.collect_set("item_id").alias("items"))

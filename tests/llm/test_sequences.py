@@ -80,6 +80,14 @@ def test_shards_are_even_and_mixed(spark):
     assert interleaved_shards(rows.limit(0), 7).count() == 0
 
 
+def test_items_without_an_id_are_found(spark):
+    text = "one two three four five six seven eight nine ten"
+    items = spark.createDataFrame([(None, text), (None, "some other words"), (7, "some other words")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"zero {text} eleven"), (2, "some other words"), (3, "nothing")], "doc_id long, text string")
+    found = {r.doc_id: (r.n_hit, r["items"]) for r in benchmark_overlap(docs, items).collect()}
+    assert found == {1: (10, []), 2: (3, ["7"]), 3: (0, [])}
+
+
 def test_benchmark_overlap_equals_brute_force(spark, docs, texts):
     find = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+").findall
     words = {i: find("".join(c.lower() if c.isascii() else c for c in t or "")) for i, t in texts}
