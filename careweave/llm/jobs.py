@@ -18,6 +18,7 @@ from careweave.llm.quality import score_quality, train_quality
 from careweave.llm.sharding import interleaved_shards
 from careweave.llm.suffix_dedup import remove_repeats
 from careweave.llm.token_counts import length_histogram, limit_totals
+from careweave.llm.token_files import read_token_files, write_token_files
 from careweave.llm.toxicity import fit_toxicity, score_toxicity
 from careweave.llm.winnowing import fingerprint_text, in_id_order, likeness, winnow, with_next
 from careweave.session import new_run_dir, ship_package
@@ -126,3 +127,10 @@ def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudo_likelihood_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a masked language model of the whole corpus predicts each document's words."""
     return pseudo_likelihood(read(spark, data_dir, "documents"))
+
+
+def token_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as binary token files in id order, read back: each one's place, length and checksum."""
+    folder = new_run_dir(spark, "token-files")
+    files = write_token_files(read(spark, data_dir, "documents"), tokenizer_path(), folder)
+    return read_token_files(files, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

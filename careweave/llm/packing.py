@@ -27,12 +27,12 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    encode = encoder(tokenizer).encode
+    words = encoder(tokenizer)
     end, width = np.array([end_id], "<u4").tobytes(), 4 * capacity
     for batch in chunks(batches):
         rows: list[list] = [[], [], [], [], []]
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            ids = encode(text or "") + end
+        for doc_id, encoded in zip(batch.column("doc_id").to_pylist(), words.encode_all(batch.column("text").to_pylist()), strict=True):
+            ids = encoded + end
             for piece, first in enumerate(range(0, len(ids), width)):
                 part = ids[first : first + width]
                 for column, value in zip(rows, (doc_id, piece, first // 4, len(part) // 4, zlib.crc32(part)), strict=True):

@@ -14,9 +14,9 @@ from careweave.llm.token_ids import encoder
 
 
 def _lengths(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
-    encode = encoder(tokenizer).encode
+    words = encoder(tokenizer)
     for batch in chunks(batches):
-        lengths = [len(encode(text or "")) // 4 for text in batch.column("text").to_pylist()]
+        lengths = [len(ids) // 4 for ids in words.encode_all(batch.column("text").to_pylist())]
         yield pa.RecordBatch.from_arrays([pa.array(lengths, pa.int64())], names=["length"])
 
 

@@ -9,8 +9,10 @@ through the tokenizer itself, whole.
 
 from __future__ import annotations
 
+import os
 import re
 import unicodedata
+from collections.abc import Iterable
 
 import numpy as np
 
@@ -24,9 +26,11 @@ WORDS = re.compile(f"[{LETTERS}]+|[{NUMBERS}]|'s|'t|'re|'ve|'m|'ll|'d|[^\\s{LETT
 
 
 class WordEncoder:
-    """Encodes texts with the tokenizer file at ``path``; remembers the ids of at most ``cache_words`` words."""
+    """Encodes texts with the tokenizer file at ``path``; remembers the ids of about ``cache_words`` words."""
 
-    def __init__(self, path: str, cache_words: int = 400_000):
+    def __init__(self, path: str, cache_words: int = 600_000):
+        # Tasks already use every core: threads inside the tokenizer would only add to them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -34,36 +38,42 @@ class WordEncoder:
         for token, number in self.tokenizer.get_vocab().items():
             self.ends_word[number] = token.endswith("</w>")
         self.cache_words = cache_words
-        self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}  # between white space: words with their punctuation
 
     def _learn(self, parts: list[str]) -> None:
-        if len(self.words) > self.cache_words:
-            self.words.clear()
-        if len(self.parts) > self.cache_words:
-            self.parts.clear()
-        split = {part: WORDS.findall(part) for part in parts}
-        new = [w for w in dict.fromkeys(w for words in split.values() for w in words) if w not in self.words]
-        for first in range(0, len(new), 200):
-            some = new[first : first + 200]
+        known = self.parts
+        mixed = {part: WORDS.findall(part) for part in parts if not part.isalpha()}
+        single = [part for part in parts if part not in mixed]
+        new = [*single, *{w for words in mixed.values() for w in words if w not in known}.difference(single)]
+        for first in range(0, len(new), 500):
+            some = new[first : first + 500]
             ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
-            begin = 0
-            for word, end in zip(some, (np.flatnonzero(self.ends_word[ids]) + 1).tolist(), strict=True):
-                self.words[word] = ids[begin:end].tobytes()
+            data, begin = ids.tobytes(), 0
+            for word, end in zip(some, (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), strict=True):
+                known[word] = data[begin:end]
                 begin = end
-        for part, words in split.items():
-            self.parts[part] = b"".join([self.words[w] for w in words])
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        if not text.isascii() and UNUSUAL.search(text) or CONTROL.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        parts = text.lower().split()
-        known = self.parts
-        new = [p for p in parts if p not in known]
+        for part, words in mixed.items():
+            known[part] = b"".join([known[w] for w in words])
+
+    def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; null texts have none.
+
+        New words are learned for all texts at once.
+        """
+        encoded: list[bytes | list[str]] = []
+        for text in (text or "" for text in texts):
+            if not text.isascii() and UNUSUAL.search(text) or CONTROL.search(text):
+                encoded.append(np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes())
+            else:
+                encoded.append(text.lower().split())
+        if len(self.parts) > self.cache_words:
+            self.parts.clear()
+        used = set().union(*(parts for parts in encoded if isinstance(parts, list)))
+        new = used.difference(self.parts)
         if new:
-            self._learn(parts if len(known) > self.cache_words else new)
-        return b"".join([known[p] for p in parts])
+            self._learn(list(new))
+        find = self.parts.__getitem__
+        return [b"".join(map(find, parts)) if isinstance(parts, list) else parts for parts in encoded]
 
 
 _encoders: dict[str, WordEncoder] = {}
