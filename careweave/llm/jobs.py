@@ -15,11 +15,13 @@ from careweave.llm.labelled import held_out, labelled_sample
 from careweave.llm.masked_lm import pseudo_likelihood
 from careweave.llm.packing import pack_documents
 from careweave.llm.quality import score_quality, train_quality
+from careweave.llm.search import search_documents
 from careweave.llm.sharding import interleaved_shards
 from careweave.llm.suffix_dedup import remove_repeats
 from careweave.llm.token_counts import length_histogram, limit_totals
 from careweave.llm.token_files import read_token_files, write_token_files
 from careweave.llm.toxicity import fit_toxicity, score_toxicity
+from careweave.llm.whitening import whiten
 from careweave.llm.winnowing import fingerprint_text, in_id_order, likeness, winnow, with_next
 from careweave.session import new_run_dir, ship_package
 
@@ -134,3 +136,16 @@ def token_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "token-files")
     files = write_token_files(read(spark, data_dir, "documents"), tokenizer_path(), folder)
     return read_token_files(files, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitening_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings along the four leading components of the distinct ones, each with variance one."""
+    found = whiten(read(spark, data_dir, "embeddings"), 4)
+    return found.select("vec_id", "component", "n", F.expr("try_cast(deviation as long)").alias("deviation"), "whitened", "explained", "identity_error")
+
+
+def search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best, by the rarity and frequency of shared terms."""
+    items = read(spark, data_dir, "benchmark")
+    found = search_documents(read(spark, data_dir, "documents"), items, 10)
+    return found.withColumn("item_id", F.col("item_id").cast(items.schema["item_id"].dataType))
