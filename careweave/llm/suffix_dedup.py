@@ -10,7 +10,8 @@ Each task reads its documents by rising id in batches. A batch's stretches are
 sorted by the hash of their content (a sparse suffix array over fingerprints
 instead of bytes), merge-scanned against the task's sorted levels for repeats, and the
 new ones become a level; levels of equal size merge, so a stretch is moved a
-logarithmic number of times. The tasks' levels are then joined by anchor:
+logarithmic number of times. Full levels are handed on, so a task's memory does
+not depend on its share of the texts. All levels are then joined by anchor:
 
 * a stretch found before is covered whole;
 * stretches that share only the anchor differ somewhere. Their first documents
@@ -32,6 +33,9 @@ from careweave.llm.textarrays import Substrings, chunks, list_array, mix, text_b
 from careweave.session import new_run_dir
 
 ANCHOR = 20
+BATCH_BYTES = 1 << 19  # text that is hashed at once
+LEVEL_KEYS = 1 << 19  # keys that a task holds before it hands them on
+PART_BYTES = 1 << 24  # text whose keys meet in one part of the index
 INDEX = "part int, repeats boolean, keys array<long>, docs array<long>, anchors array<int>"
 FOUND = "doc_id long, ask boolean, key long"
 
@@ -76,6 +80,9 @@ class Levels:
     def __init__(self) -> None:
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []
 
+    def __len__(self) -> int:
+        return sum(len(keys) for keys, _ in self.levels)
+
     def scan(self, keys: np.ndarray) -> np.ndarray:
         """The first document of each key, or the largest integer for a new one. Keys are sorted."""
         found = np.full(len(keys), np.iinfo(np.int64).max)
@@ -105,11 +112,11 @@ def _repeats(keys: np.ndarray, docs: np.ndarray, firsts: np.ndarray) -> np.ndarr
 Keyed = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def _index(batches: Iterator[pa.RecordBatch], keyed: Keyed, parts: int, anchored: bool) -> Iterator[pa.RecordBatch]:
+def _index(batches: Iterator[pa.RecordBatch], keyed: Keyed, parts: int, anchored: bool, level_keys: int) -> Iterator[pa.RecordBatch]:
     """Index the keys of documents that come by rising id.
 
-    Yields the repeats, keys with the later documents that have them, and at
-    the end each part's distinct keys with their first documents and, if
+    Yields the repeats, keys with the later documents that have them, and of
+    each full set of levels each part's distinct keys with their first documents and, if
     ``anchored``, half of each anchor's bits: equal halves by chance only lead
     to more documents being asked.
     """
@@ -120,8 +127,16 @@ def _index(batches: Iterator[pa.RecordBatch], keyed: Keyed, parts: int, anchored
         columns.append(list_array((anchors >> 32).astype(np.int32), places if len(anchors) else np.zeros_like(places)))
         return pa.RecordBatch.from_arrays(columns, names=["part", "repeats", "keys", "docs", "anchors"])
 
+    def full(levels: Levels) -> Iterator[pa.RecordBatch]:
+        for keys, about in levels.levels:
+            part = (about[1].view(np.uint64) % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            keys, part, (docs, anchors) = keys[order], part[order], about[:, order]
+            starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+            yield rows(part[starts], False, keys, docs, np.append(starts, len(part)), anchors if anchored else none)
+
     levels = Levels()
-    for batch in chunks(batches):
+    for batch in chunks(batches, limit=BATCH_BYTES):
         keys, anchors, docs = keyed(batch)
         if not len(keys):
             continue
@@ -130,15 +145,14 @@ def _index(batches: Iterator[pa.RecordBatch], keyed: Keyed, parts: int, anchored
         new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         earlier = levels.scan(keys[new])
         found = _repeats(keys, docs, np.repeat(np.minimum(earlier, docs[new]), np.diff(np.append(new, len(keys)))))
-        yield rows(docs[:1] % parts, True, keys[found], docs[found], np.array([0, len(found)]))
+        if len(found):
+            yield rows(docs[:1] % parts, True, keys[found], docs[found], np.array([0, len(found)]))
         new = new[earlier == np.iinfo(np.int64).max]
         levels.add(keys[new], np.stack([docs[new], anchors[new].view(np.int64)]))
-    for keys, about in levels.levels:
-        part = (about[1].view(np.uint64) % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        keys, part, (docs, anchors) = keys[order], part[order], about[:, order]
-        starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        yield rows(part[starts], False, keys, docs, np.append(starts, len(part)), anchors if anchored else none)
+        if len(levels) > level_keys:
+            yield from full(levels)
+            levels = Levels()
+    yield from full(levels)
 
 
 def _join_levels(batches: Iterator[pa.RecordBatch], anchored: bool) -> Iterator[pa.RecordBatch]:
@@ -207,7 +221,7 @@ def _string_keys(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.nda
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int, as_text: bool) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches):
+    for batch in chunks(batches, limit=BATCH_BYTES):
         found = Stretches(batch.column("text"), length)
         starts = np.zeros(len(found.data) + 1, np.int64)
         whole = np.flatnonzero(_among(found.rows, found.keys, *_own_keys(batch, "keys")))
@@ -232,26 +246,28 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, as_text: bool) -> Itera
         yield pa.RecordBatch.from_arrays([batch.column("row"), *arrays], names=["row", "kept", "n_bytes", "n_removed", "n_spans"])
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, as_text: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, as_text: bool = False, level_keys: int = LEVEL_KEYS) -> DataFrame:
     """Every row with ``kept``, n_bytes, n_removed and n_spans (removed runs) added.
 
     ``kept`` has the remaining UTF-8 bytes, or with ``as_text`` the text of all
     characters that remain whole. Strings are judged on the input, and matches
     never cross documents. Null texts are empty. Rows with equal ids do not
     count as earlier than each other; rows without an id neither lose nor cost
-    anything. Columns of these names in the input are replaced.
+    anything. Columns of these names in the input are replaced. Tasks hold about
+    ``level_keys`` keys at once.
     """
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     added = ("kept", "n_bytes", "n_removed", "n_spans")
     carried = [c for c in docs.columns if c not in (*added, "text")]
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.where("doc_id is not null and text is not null")
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
 
     def indexed(rows: DataFrame, keyed: Keyed, anchored: bool) -> DataFrame:
         """Repeats (and, if anchored, stretches asked for) by document, written to the shared folder."""
         path = new_run_dir(spark, "repeats")
-        index = rows.sortWithinPartitions("doc_id").mapInArrow(partial(_index, keyed=keyed, parts=parts, anchored=anchored), INDEX)
+        index = rows.sortWithinPartitions("doc_id").mapInArrow(partial(_index, keyed=keyed, parts=parts, anchored=anchored, level_keys=level_keys), INDEX)
         index.repartition(parts, "part").mapInArrow(partial(_join_levels, anchored=anchored), FOUND).write.parquet(path)
         return spark.read.parquet(path)
 

@@ -23,7 +23,7 @@ _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of BASE and of its inverse, modulo 2**64."""
     if len(_powers[0]) < n:
-        size = max(n, CHUNK_BYTES + 1)
+        size = max(n, 2 * len(_powers[0]))
         for k, base in enumerate((BASE, pow(BASE, -1, MODULUS))):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1

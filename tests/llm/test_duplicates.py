@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from careweave.llm.components import connected_components
 from careweave.llm.jaccard_join import similar_documents
@@ -49,12 +50,13 @@ def test_one_row_of_each_class_stays_whatever_its_id(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(5, copied), (9, other), (None, unnamed), (12, None), (13, "")], key=str)
 
 
-def test_repeats_equal_brute_force(docs, texts):
+@pytest.mark.parametrize("level_keys", [1 << 19, 40])
+def test_repeats_equal_brute_force(docs, texts, level_keys):
     data, first = {i: (t or "").encode() for i, t in texts}, {}
     for i, text in data.items():
         for k in range(len(text) - 49):
             first.setdefault(text[k : k + 50], i)
-    found = {r.doc_id: r for r in remove_repeats(docs).collect()}
+    found = {r.doc_id: r for r in remove_repeats(docs, level_keys=level_keys).collect()}
     assert len(found) == len(texts)
     for i, text in data.items():
         gone = bytearray(len(text))
