@@ -173,19 +173,21 @@ def _count_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterato
         tokens = group["tokens"].combine_chunks()
         offsets = tokens.offsets.to_numpy() - tokens.offsets[0].as_py()
         _, token = np.unique(tokens.flatten().to_numpy(), return_inverse=True)
-        sizes, seen = np.diff(offsets), np.zeros(len(token) + 1, bool)
-        similar = np.zeros((len(node), len(node)), bool)
+        token, sizes, seen = token.astype(np.int32), np.diff(offsets), np.zeros(len(token) + 1, np.int32)
+        across = group["across"][0].as_py()
+        links, root = np.zeros(len(node), np.int64), np.arange(len(node))
         for k in range(len(node)):
             own = token[offsets[k] : offsets[k + 1]]
-            seen[own] = True
-            shared = np.add.reduceat(seen[token], offsets[:-1], dtype=np.int64)
-            seen[own] = False
-            similar[k] = shared >= threshold * (sizes + sizes[k] - shared) - 1e-9
-        np.fill_diagonal(similar, False)
-        root = node[_groups_of(similar)]
-        if group["across"][0].as_py():  # pairs inside a block are counted where the block meets itself
-            similar &= block[:, None] != block[None, :]
-        yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(similar @ copies), pa.array(root), group["split"].combine_chunks()], names=["node", "links", "other", "split"])
+            seen[own] = 1
+            shared = np.add.reduceat(seen[token], offsets[:-1])
+            seen[own] = 0
+            similar = np.flatnonzero(shared >= threshold * (sizes + sizes[k] - shared) - 1e-9)
+            joined = root[similar]
+            if joined.min() < joined.max():
+                root[np.isin(root, joined)] = joined.min()
+            # Pairs inside a block are counted where the block meets itself.
+            links[k] = copies[similar[block[similar] != block[k]] if across else similar].sum() - (0 if across else copies[k])
+        yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(links), pa.array(node[root]), group["split"].combine_chunks()], names=["node", "links", "other", "split"])
 
 
 def similar_documents(docs: DataFrame, threshold: float = 0.8, width: int = 5, recall: float = 0.999, block_tokens: int = 1_000_000) -> DataFrame:
