@@ -18,7 +18,7 @@ def dense_batch(batch: pa.RecordBatch, n_binary: int, n_numeric: int) -> np.ndar
     if isinstance(idx, pa.ChunkedArray):
         idx = idx.combine_chunks()
     offsets = idx.offsets.to_numpy()
-    values = idx.values.to_numpy(zero_copy_only=False)
+    values = idx.flatten().to_numpy(zero_copy_only=False)
     if len(values):
         rows = np.repeat(np.arange(n), np.diff(offsets))
         x[rows, values] = 1.0
@@ -26,7 +26,7 @@ def dense_batch(batch: pa.RecordBatch, n_binary: int, n_numeric: int) -> np.ndar
         num = batch.column("num")
         if isinstance(num, pa.ChunkedArray):
             num = num.combine_chunks()
-        vals = num.values.to_numpy(zero_copy_only=False).astype(np.float64)
+        vals = num.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
         x[:, n_binary:] = vals.reshape(n, n_numeric)
     return x
 
@@ -39,7 +39,7 @@ def multi_hot(batch: pa.RecordBatch, col: str, width: int) -> np.ndarray:
     if isinstance(arr, pa.ChunkedArray):
         arr = arr.combine_chunks()
     offsets = arr.offsets.to_numpy()
-    values = arr.values.to_numpy(zero_copy_only=False)
+    values = arr.flatten().to_numpy(zero_copy_only=False)
     if len(values):
         y[np.repeat(np.arange(n), np.diff(offsets)), values] = 1.0
     return y

@@ -1,4 +1,4 @@
-"""Support vector classifiers trained on Spark.
+"""Quick support vector classifiers for comparing settings, trained on Spark.
 
 Multiclass soft-margin SVMs as one-vs-rest squared-hinge models
 (objective ||W||^2 / (2C) + sum_i w_i sum_k max(0, 1 - y_ik s_ik)^2), trained
@@ -8,10 +8,6 @@ sampled from the training rows: RBF exp(-gamma |x - l|^2) and polynomial
 (gamma x.l)^3. Every model of a grid (feature map x C x fold, plus the refit
 and any baseline) is trained in the same passes as one stacked weight matrix,
 so a grid of 90 fits costs the passes of one.
-
-Scores are calibrated into probabilities with a softmax of scaled margins whose
-scale is fitted by log-loss on training rows (a one-parameter form of Platt
-scaling).
 """
 
 from __future__ import annotations
@@ -21,9 +17,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
-from careweave.session import ship_package
 from careweave.models.engine import Adam, column, dense_batch, partition_sums
 
 
@@ -38,6 +32,8 @@ class KernelMap:
         return d if self.kind == "linear" else self.landmarks.shape[0]
 
     def kernel(self, x: np.ndarray, l: np.ndarray) -> np.ndarray:
+        if self.kind == "linear":
+            return x @ l.T
         if self.kind == "rbf":
             sq = (x * x).sum(1)[:, None] + (l * l).sum(1)[None, :] - 2.0 * x @ l.T
             return np.exp(-self.gamma * np.maximum(sq, 0.0))
@@ -93,7 +89,7 @@ class StackedSvm:
     slots: list[ModelSlot]
     n_classes: int
     weights: list[np.ndarray] = field(default_factory=list)  # per slot: (D+1, K)
-    temperature: dict[int, float] = field(default_factory=dict)
+    settled: bool = False
 
     def groups(self):
         by_map: dict[int, list[int]] = {}
@@ -141,7 +137,7 @@ def fit_stacked(train: DataFrame, model: StackedSvm, tolerance: float = 0.02, lr
     """Train every slot of ``model`` together; ``train`` has idx, num, y, w, fold.
 
     Passes go on until ten of them lower no slot's objective by more than the
-    ``tolerance`` (as a share of it). A fit that needs over ``most`` passes is an error.
+    ``tolerance`` (as a share of it), or ``most`` are done; ``settled`` tells which.
     """
     d = model.inputs.n_binary + model.inputs.n_numeric
     K = model.n_classes
@@ -162,9 +158,8 @@ def fit_stacked(train: DataFrame, model: StackedSvm, tolerance: float = 0.02, lr
         reg_mask[offsets[i] : offsets[i + 1]] = blk.ravel()
     losses: list[np.ndarray] = []
     best = theta.copy()
-    while len(losses) < 11 or (losses[-11] - losses[-1] > tolerance * losses[-11]).any():
-        if len(losses) >= most:
-            raise RuntimeError(f"the fit has not settled after {most} passes")
+    unsettled = lambda: len(losses) < 11 or bool((losses[-11] - losses[-1] > tolerance * losses[-11]).any())
+    while len(losses) < most and unsettled():
         bc = spark.sparkContext.broadcast(theta)
 
         def grad(batch, bc=bc):
@@ -207,6 +202,7 @@ def fit_stacked(train: DataFrame, model: StackedSvm, tolerance: float = 0.02, lr
         losses.append(least)
         g = (tot[:total] + reg_mask * theta) / n
         theta = opt.step(theta, g)
+    model.settled = not unsettled()
     model.weights = [best[offsets[i] : offsets[i + 1]].reshape(shapes[i]) for i in range(len(model.slots))]
     return model
 
@@ -252,70 +248,3 @@ def weighted_f1_from_counts(c: np.ndarray) -> float:
 
 def accuracy_from_counts(c: np.ndarray) -> float:
     return float(c[0].sum() / max(c[2].sum(), 1.0))
-
-
-def fit_temperature(df: DataFrame, model: StackedSvm, slot: int, fold_slots: dict[int, int] | None = None) -> float:
-    """Scale a of softmax(a * scores) with the least log-loss on ``df``, to about 1%.
-
-    The loss is convex in a. Each pass tries nine values and the next looks
-    between the neighbours of the best.
-
-    With ``fold_slots`` (fold -> slot that held that fold out), each row is
-    scored by the model that did not see it, so the scale is fitted on
-    out-of-fold margins; the result is stored for ``slot``.
-    """
-    grid = np.geomspace(2.0**-8, 2.0**8, 9)
-
-    def nll(batch):
-        x = model.inputs.dense(batch)
-        y = column(batch, "y", np.int64)
-        if fold_slots:
-            fold = column(batch, "fold", np.int64)
-            s = np.zeros((len(y), model.n_classes))
-            for f, sl in fold_slots.items():
-                sel = fold == f
-                if sel.any():
-                    s[sel] = model.slot_scores(x[sel], sl)
-        else:
-            s = model.slot_scores(x, slot)
-        out = np.zeros(len(grid))
-        for g_, a in enumerate(grid):
-            z = a * s
-            z = z - z.max(axis=1, keepdims=True)
-            lse = np.log(np.exp(z).sum(axis=1))
-            out[g_] = (lse - z[np.arange(len(y)), y]).sum()
-        return out
-
-    rows = df.select("idx", "num", "y", "fold")
-    while True:
-        best = int(np.argmin(partition_sums(rows, nll, len(grid))))
-        a = float(grid[best])
-        if grid[1] / grid[0] < 1.01:
-            break
-        grid = np.geomspace(grid[max(best - 1, 0)], grid[min(best + 1, len(grid) - 1)], len(grid))
-    model.temperature[slot] = a
-    return a
-
-
-def score(df: DataFrame, model: StackedSvm, slot: int, keep: list[str], probabilities: bool = False) -> DataFrame:
-    """Adds ``class_scores`` (margins, or calibrated probabilities) for one slot."""
-    spark = df.sparkSession
-    ship_package(spark)
-    bc = spark.sparkContext.broadcast(model)
-    schema = T.StructType(list(df.select(*keep).schema.fields) + [T.StructField("class_scores", T.ArrayType(T.DoubleType()))])
-    a = model.temperature.get(slot, 1.0)
-
-    def run(it):
-        m = bc.value
-        for batch in it:
-            if not batch.num_rows:
-                continue
-            s = m.slot_scores(m.inputs.dense(batch), slot)
-            if probabilities:
-                z = a * s
-                z = np.exp(z - z.max(axis=1, keepdims=True))
-                s = z / z.sum(axis=1, keepdims=True)
-            arrays = [batch.column(k) for k in keep] + [pa.array(list(s), pa.list_(pa.float64()))]
-            yield pa.RecordBatch.from_arrays(arrays, list(keep) + ["class_scores"])
-
-    return df.select(*keep, "idx", "num").mapInArrow(run, schema)

@@ -8,22 +8,26 @@ passes of the fit.
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careweave.functions.scores import argmax, sigmoid, softmax, top_k
 from careweave.models import neural, svm
+from careweave.models.stages import PairwiseSvmClassifier, PairwiseSvmModel, RecordEncoderModel, TwoHeadNetworkModel
 from careweave.operators import features as feat
 from careweave.operators import metrics, sampling
 from careweave.operators import recommend as rec
 from careweave.operators.util import lookup_map
-from careweave.plans.common import checkpointed_records
+from careweave.plans.common import checkpointed_records, load_preparation
 from careweave.plans.encoding import require_trainable
+from careweave.plans.model_store import newest, register
 from careweave.session import ensure_checkpoint_dir, new_run_dir
 from careweave.sources import persist
 from careweave.sources.raw import read_table
@@ -36,7 +40,7 @@ class TrainingSet:
     complete: DataFrame
     design: feat.FeatureDesign
     classes: list[str]
-    rows: DataFrame  # PATIENT, PATHOLOGY, CAREPLAN_LIST, split, idx, num, y, plans, w, fold
+    rows: DataFrame  # PATIENT, PATHOLOGY, SYMPTOM_LIST, CAREPLAN_LIST, split, idx, num, y, plans, w, fold
     n_train: int
 
     @property
@@ -73,7 +77,7 @@ def training_set(
     if len(classes) < 2:
         raise ValueError("fewer than two classes remain after dropping rare ones")
     cmap = lookup_map(classes, list(range(len(classes))))
-    enc = design.encode(split, keep=("PATIENT", "PATHOLOGY", "CAREPLAN_LIST", "split"))
+    enc = design.encode(split, keep=("PATIENT", "PATHOLOGY", "SYMPTOM_LIST", "CAREPLAN_LIST", "split"))
     enc = enc.withColumn("y", F.element_at(cmap, F.col("PATHOLOGY")).cast("int")).withColumn(
         "plans", feat.token_indices("CAREPLAN_LIST", design.vocab.careplans)
     )
@@ -117,53 +121,55 @@ def _side_output(spark: SparkSession, job: str, rows: list[tuple], schema: str)
 DUAL_HIDDEN = (256, 128, 64)
 
 
-@dataclass
-class DualHeadFit:
-    ts: TrainingSet
-    spec: neural.NetSpec
-    params: dict
-    history: list[tuple]
-    model_dir: str
+def save_model(spark: SparkSession, folder: str, ts: TrainingSet, classifier: Model) -> None:
+    """Save a fitted classifier behind its encoder as one pipeline, with its names, statistics and plan lookup as tables."""
+    d = ts.design
+    PipelineModel([RecordEncoderModel(d), classifier]).write().save(f"{folder}/model")
+    persist.save_names(spark, d.names, f"{folder}/features")
+    persist.save_names(spark, ts.classes, f"{folder}/labels")
+    persist.save_stats(spark, d.stats.to_rows("min_max"), f"{folder}/stats")
+    persist.save_lookup(prevalence_lookup(ts), f"{folder}/lookup")
 
 
-def fit_dual_head(spark: SparkSession, data_dir: str, epochs: int = 25, batch_size: int = 32, seed: int = 42) -> DualHeadFit:
-    """Train the two-head network on the 80% split and save it with its metadata."""
+def load_model(spark: SparkSession, folder: str) -> tuple[feat.FeatureDesign, Model]:
+    """The feature layout and the classifier of a saved model."""
+    encoder, classifier = PipelineModel.load(f"{folder}/model").stages
+    return encoder.design, classifier
+
+
+def train_two_heads(spark: SparkSession, data_dir: str, epochs: int = 25, batch_size: int = 32, seed: int = 42) -> str:
+    """Train the two-head network on the 80% split; returns the folder of the model, its history, held-out predictions and evaluation."""
     ts = training_set(spark, data_dir, "clinical", 2)
     d = ts.design
     spec = neural.NetSpec(d.n_binary, len(d.numeric), DUAL_HIDDEN, len(ts.classes), len(d.vocab.careplans), 0.3, 2)
     if spec.n_plans == 0 or d.dim == 0:
         raise ValueError("no features or no plan targets to train on")
     params, history = neural.train_averaged(ts.train, spec, epochs=epochs, batch_size=batch_size, lr=1e-3, seed=seed)
-    model_dir = new_run_dir(spark, "dual_head_model")
-    save_network(spark, model_dir, spec, params, d, ts.classes)
-    return DualHeadFit(ts, spec, params, history, model_dir)
-
-
-def save_network(spark, model_dir, spec: neural.NetSpec, params: dict, design: feat.FeatureDesign, classes: list[str]):
-    meta = {"n_binary": spec.n_binary, "n_numeric": spec.n_numeric, "hidden": list(spec.hidden),
-            "n_classes": spec.n_classes, "n_plans": spec.n_plans, "dropout": spec.dropout,
-            "dropout_layers": spec.dropout_layers, "preset": design.preset}
-    arrays = dict(params)
-    if spec.mean is not None:
-        arrays["input_mean"], arrays["input_scale"] = spec.mean, spec.scale
-    persist.save_params(spark, arrays, meta, f"{model_dir}/params")
-    persist.save_names(spark, design.names, f"{model_dir}/features")
-    persist.save_names(spark, classes, f"{model_dir}/labels")
-    persist.save_names(spark, design.vocab.careplans, f"{model_dir}/careplans")
-    persist.save_names(spark, design.vocab.symptoms, f"{model_dir}/symptoms")
-    persist.save_names(spark, design.dummies.names(), f"{model_dir}/dummies")
-    persist.save_stats(spark, design.stats.to_rows("min_max"), f"{model_dir}/stats")
-
-
-def load_network(spark, model_dir):
-    arrays, meta = persist.load_params(spark, f"{model_dir}/params")
-    mean, scale = arrays.pop("input_mean", None), arrays.pop("input_scale", None)
-    spec = neural.NetSpec(meta["n_binary"], meta["n_numeric"], tuple(meta["hidden"]), meta["n_classes"],
-                          meta["n_plans"], meta["dropout"], meta["dropout_layers"], mean, scale)
-    labels = persist.load_names(spark, f"{model_dir}/labels")
-    plans = persist.load_names(spark, f"{model_dir}/careplans")
-    symptoms = persist.load_names(spark, f"{model_dir}/symptoms")
-    return spec, arrays, labels, plans, symptoms
+    folder = new_run_dir(spark, "dual_head_model")
+    model = TwoHeadNetworkModel(spec, params, ts.classes, d.vocab.careplans)
+    save_model(spark, folder, ts, model)
+    spark.createDataFrame(history, "epoch int, total_loss double, pathology_loss double, careplan_loss double") \
+        .coalesce(1).write.parquet(f"{folder}/history")
+    scored = model.transform(ts.test.select("PATIENT", "PATHOLOGY", "CAREPLAN_LIST", "idx", "num"))
+    dual_predictions(scored, model.classes, model.plans).select(
+        "PATIENT", "PATHOLOGY", "predicted_pathology", "top3_pathologies",
+        F.col("CAREPLAN_LIST").alias("true_careplans"), "predicted_careplans",
+    ).write.parquet(f"{folder}/predictions")
+    ts.release()
+    ev = spark.read.parquet(f"{folder}/predictions").select(
+        F.col("PATHOLOGY").alias("label"), F.col("predicted_pathology").alias("prediction"),
+        F.col("true_careplans").alias("true_plans"), F.col("predicted_careplans").alias("pred_plans"), F.col("top3_pathologies").alias("topk"))
+    summary = {
+        "accuracy": metrics.accuracy(ev).first()["accuracy"],
+        "weighted_f1": metrics.weighted_f1(ev).first()["weighted_f1"],
+        "top3_accuracy": metrics.top_k_hits(ev, 3).first()["top_k_accuracy"],
+        "exact_match": metrics.exact_match_accuracy(ev).first()["exact_match"],
+        "element_accuracy": metrics.elementwise_accuracy(ev, len(d.vocab.careplans)).first()["element_accuracy"],
+        "sample_f1": metrics.sample_f1(ev).first()["sample_f1"],
+    }
+    spark.createDataFrame([tuple(float(v or 0.0) for v in summary.values())], ", ".join(f"{k} double" for k in summary)) \
+        .coalesce(1).write.parquet(f"{folder}/evaluation")
+    return folder
 
 
 def dual_predictions(scored: DataFrame, classes: list[str], plans: list[str], threshold: float = 0.5) -> DataFrame:
@@ -178,52 +184,24 @@ def dual_predictions(scored: DataFrame, classes: list[str], plans: list[str], th
 
 
 def train_dual_head_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out predictions of the two-head network (pathology, top three, plan set).
+    """Held-out predictions of a newly trained two-head network (pathology, top three, plan set).
 
-    Also writes the per-epoch losses and the six headline metrics next to the saved model.
+    The model, its per-epoch losses and the six headline metrics are saved.
     """
-    fit = fit_dual_head(spark, data_dir)
-    test = fit.ts.test
-    scored = neural.score(test, fit.spec, fit.params, ["PATIENT", "PATHOLOGY", "CAREPLAN_LIST"])
-    pred = dual_predictions(scored, fit.ts.classes, fit.ts.design.vocab.careplans).select(
-        "PATIENT", "PATHOLOGY", "predicted_pathology", "top3_pathologies",
-        F.col("CAREPLAN_LIST").alias("true_careplans"), "predicted_careplans",
-    ).persist()
-    ev = pred.select(F.col("PATHOLOGY").alias("label"), F.col("predicted_pathology").alias("prediction"),
-                     F.col("true_careplans").alias("true_plans"), F.col("predicted_careplans").alias("pred_plans"),
-                     F.col("top3_pathologies").alias("topk"))
-    summary = {
-        "accuracy": metrics.accuracy(ev).first()["accuracy"],
-        "weighted_f1": metrics.weighted_f1(ev).first()["weighted_f1"],
-        "top3_accuracy": metrics.top_k_hits(ev, 3).first()["top_k_accuracy"],
-        "exact_match": metrics.exact_match_accuracy(ev).first()["exact_match"],
-        "element_accuracy": metrics.elementwise_accuracy(ev, len(fit.ts.design.vocab.careplans)).first()["element_accuracy"],
-        "sample_f1": metrics.sample_f1(ev).first()["sample_f1"],
-    }
-    spark.createDataFrame([tuple(float(v or 0.0) for v in summary.values())], ", ".join(f"{k} double" for k in summary)) \
-        .coalesce(1).write.parquet(f"{fit.model_dir}/evaluation")
-    spark.createDataFrame(fit.history, "epoch int, total_loss double, pathology_loss double, careplan_loss double") \
-        .coalesce(1).write.parquet(f"{fit.model_dir}/history")
-    pred.count()
-    fit.ts.release()
-    return pred
+    folder = register(spark, data_dir, "two_heads", train_two_heads(spark, data_dir))
+    return spark.read.parquet(f"{folder}/predictions")
 
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-epoch total, pathology and plan loss of the two-head network (means of batch means)."""
-    fit = fit_dual_head(spark, data_dir)
-    fit.ts.release()
-    return spark.createDataFrame(fit.history, "epoch int, total_loss double, pathology_loss double, careplan_loss double")
+    return spark.read.parquet(f"{newest(spark, data_dir, 'two_heads', train_two_heads)}/history")
 
 
 def predict_dual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved two-head network applied to every complete record, dropout off."""
-    fit = fit_dual_head(spark, data_dir)
-    spec, params, labels, plans, _ = load_network(spark, fit.model_dir)
-    enc = fit.ts.design.encode(fit.ts.complete, keep=("PATIENT", "PATHOLOGY"))
-    scored = neural.score(enc, spec, params, ["PATIENT", "PATHOLOGY"])
-    fit.ts.release()
-    return dual_predictions(scored, labels, plans).select(
+    design, model = load_model(spark, newest(spark, data_dir, "two_heads", train_two_heads))
+    rows = design.encode(load_preparation(spark, data_dir).complete, keep=("PATIENT", "PATHOLOGY"))
+    return dual_predictions(model.transform(rows), model.classes, model.plans).select(
         "PATIENT", "PATHOLOGY", "predicted_pathology", "top3_pathologies", "predicted_careplans"
     )
 
@@ -242,16 +220,14 @@ def dual_request_rows(requests: DataFrame, design: feat.FeatureDesign) -> DataFr
 
 def predict_top3_dual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three most likely pathologies and, separately, three most likely plans per new case."""
-    fit = fit_dual_head(spark, data_dir)
-    spec, params, labels, plans, _ = load_network(spark, fit.model_dir)
-    rows = dual_request_rows(read_table(spark, data_dir, "scoring_requests"), fit.ts.design)
-    scored = neural.score(rows, spec, params, ["request_id", "unknown_symptoms"])
-    lab, pl = F.lit(labels).cast("array<string>"), F.lit(plans).cast("array<string>")
+    design, model = load_model(spark, newest(spark, data_dir, "two_heads", train_two_heads))
+    scored = model.transform(dual_request_rows(read_table(spark, data_dir, "scoring_requests"), design))
+    lab, pl = (F.lit(names).cast("array<string>") for names in (model.classes, model.plans))
     zipped = scored.select(
         "request_id", "unknown_symptoms",
         F.arrays_zip(top_k(softmax("class_scores"), 3).alias("c"), top_k(sigmoid("plan_scores"), 3).alias("p")).alias("z"),
     )
-    out = zipped.select("request_id", "unknown_symptoms", F.posexplode("z").alias("pos", "t")).select(
+    return zipped.select("request_id", "unknown_symptoms", F.posexplode("z").alias("pos", "t")).select(
         "request_id",
         (F.col("pos") + 1).cast("int").alias("rank"),
         F.element_at(lab, F.col("t.c.idx") + 1).alias("pathology"),
@@ -260,24 +236,20 @@ def predict_top3_dual(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("t.p.score").alias("careplan_probability"),
         "unknown_symptoms",
     )
-    fit.ts.release()
-    return out
 
 
 def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Saves the two-head network with its metadata, reloads it, checks equal scores, returns the metadata."""
-    fit = fit_dual_head(spark, data_dir)
-    spec, params, labels, _, _ = load_network(spark, fit.model_dir)
-    sample = fit.ts.test
-    before = neural.score(sample, fit.spec, fit.params, ["PATIENT", "PATHOLOGY"]).withColumnRenamed("class_scores", "a")
-    after = neural.score(sample, spec, params, ["PATIENT", "PATHOLOGY"]).withColumnRenamed("class_scores", "b")
-    diff = before.join(after, ["PATIENT", "PATHOLOGY"]).select(
-        F.aggregate(F.zip_with("a", "b", lambda x, y: F.abs(x - y)), F.lit(0.0), lambda s, v: F.greatest(s, v)).alias("d")
-    ).agg(F.max("d")).first()[0]
-    fit.ts.release()
-    if diff is not None and diff > 1e-9:
-        raise AssertionError(f"reloaded model scores differ by {diff}")
-    return persist.read_saved_metadata(spark, fit.model_dir)
+    """The features and labels of the saved two-head network, read back.
+
+    The reloaded model must score the held-out records as it did before saving.
+    """
+    folder = newest(spark, data_dir, "two_heads", train_two_heads)
+    again = predict_dual(spark, data_dir).select("PATIENT", "PATHOLOGY", F.struct("top3_pathologies", "predicted_careplans").alias("again"))
+    before = spark.read.parquet(f"{folder}/predictions").withColumn("before", F.struct("top3_pathologies", "predicted_careplans"))
+    changed = before.join(again, ["PATIENT", "PATHOLOGY"]).where("before <> again").count()
+    if changed:
+        raise AssertionError(f"the reloaded model scores {changed} records differently")
+    return persist.read_saved_metadata(spark, folder)
 
 
 # ------------------------------------------------------------------ single-head network
@@ -313,15 +285,11 @@ def train_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     Held-out accuracy and the per-class report are written as side tables, the
     model and label dictionary are saved.
     """
-    from pyspark.ml.classification import RandomForestClassifier
-    from pyspark.ml.functions import array_to_vector
-
     ts = training_set(spark, data_dir, "symptoms", 2)
     ensure_checkpoint_dir(spark)
-    V = ts.design.n_binary
-    dense = F.transform(F.sequence(F.lit(0), F.lit(max(V - 1, 0))), lambda i: F.when(F.array_contains("idx", i), 1.0).otherwise(0.0))
-    vec = ts.rows.select("PATIENT", "PATHOLOGY", "split", F.col("y").cast("double").alias("label"),
-                         array_to_vector(F.slice(dense, 1, V)).alias("features"))
+    tokens = ts.design.vocab.symptoms
+    flags = CountVectorizerModel.from_vocabulary(tokens, inputCol="SYMPTOM_LIST", outputCol="features").setBinary(True)
+    vec = flags.transform(ts.rows.select("PATIENT", "PATHOLOGY", "SYMPTOM_LIST", "split", F.col("y").cast("double").alias("label")))
     # Deep trees: keep node ids cached on the executors (checkpointed every 10
     # levels) and let each pass split more nodes at once; the model is the same.
     rf = RandomForestClassifier(numTrees=100, maxDepth=30, featureSubsetStrategy="sqrt", impurity="gini",
@@ -329,7 +297,7 @@ def train_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
                                 cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=1024, maxBins=2)
     model = rf.fit(vec.where(F.col("split") == "train"))
     out_dir = new_run_dir(spark, "forest_model")
-    model.write().save(f"{out_dir}/model")
+    PipelineModel([flags, model]).write().save(f"{out_dir}/model")
     persist.save_names(spark, ts.classes, f"{out_dir}/labels")
     persist.save_names(spark, ts.design.names, f"{out_dir}/features")
     names = F.lit(ts.classes).cast("array<string>")
@@ -341,7 +309,6 @@ def train_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics.classification_report(pred).coalesce(1).write.parquet(f"{out_dir}/report")
     pred.unpersist()
     imp = model.featureImportances.toArray()
-    tokens = ts.design.vocab.symptoms
     order = sorted(range(len(tokens)), key=lambda i: (-imp[i], i))[:15]
     ts.release()
     return spark.createDataFrame([(r + 1, tokens[i], float(imp[i])) for r, i in enumerate(order)],
@@ -355,25 +322,25 @@ GRID_A = {"kernels": ("linear", "rbf", "poly"), "C": (0.1, 1.0, 10.0), "gamma":
 GRID_B = {"kernels": ("linear", "rbf", "poly"), "C": (0.1, 1.0, 10.0, 100.0), "gamma": ("scale", "auto"), "folds": 3,
           "shuffle": False, "metric": "accuracy"}
 LANDMARKS = 128
+GRID_PASSES = 60  # enough to compare settings; the best one is then fitted exactly
 
 
 @dataclass
 class SvmFit:
     ts: TrainingSet
-    model: svm.StackedSvm
     grid_rows: list[tuple]  # (kernel, C, gamma, mean_score, best)
-    best_slot: int
-    baseline_slot: int
+    model: PairwiseSvmModel  # the best setting, fitted to all training rows
     cv_best: float
 
 
 def fit_svm_grid(spark: SparkSession, data_dir: str, grid: dict, preset: str, min_count: int, standardize: bool,
-                 baseline_weighted: bool, seed: int = 42) -> SvmFit:
-    """Cross-validated grid over kernel x C x gamma, all fits stacked in the same passes.
+                 calibrate: bool = False, seed: int = 42) -> SvmFit:
+    """Cross-validated grid over kernel x C x gamma, and the best setting's classifier.
 
-    Slots: every (map, C) for each held-out fold plus a refit on all training
-    rows, and an RBF C=1 'scale' baseline (class-balanced if requested). The
-    class list is fixed from all kept rows before folding.
+    Settings are compared by quick one-against-rest machines, every (map, C) for
+    each held-out fold, stacked in the same passes; kernels go through a feature
+    map. The winner is fitted exactly, with a machine for each pair of classes.
+    The class list is fixed from all kept rows before folding.
     """
     ts = training_set(spark, data_dir, preset, min_count, folds=grid["folds"], shuffle_folds=grid["shuffle"])
     d = ts.design
@@ -397,34 +364,38 @@ def fit_svm_grid(spark: SparkSession, data_dir: str, grid: dict, preset: str, mi
         for C in grid["C"]:
             for f in range(grid["folds"]):
                 slots.append(svm.ModelSlot(j, C, f))
-            slots.append(svm.ModelSlot(j, C, -1))
-    rbf_scale = map_keys.index(("rbf", "scale"))
-    slots.append(svm.ModelSlot(rbf_scale, 1.0, -1, weighted=baseline_weighted))
-    baseline_slot = len(slots) - 1
-    model = svm.fit_stacked(train, svm.StackedSvm(inputs, maps, slots, len(ts.classes)))
-    cv_slots = [i for i, s in enumerate(slots) if s.holdout >= 0]
-    counts = svm.fold_counts(train, model, cv_slots, grid["folds"])
+    model = svm.fit_stacked(train, svm.StackedSvm(inputs, maps, slots, len(ts.classes)), most=GRID_PASSES)
+    counts = svm.fold_counts(train, model, list(range(len(slots))), grid["folds"])
     score_fn = svm.weighted_f1_from_counts if grid["metric"] == "weighted_f1" else svm.accuracy_from_counts
-    per_slot = {i: score_fn(c) for i, c in zip(cv_slots, counts)}
-    rows, best, best_score = [], None, -1.0
+    per_slot = [score_fn(c) for c in counts]
+    rows, best, best_score = [], 0, -1.0
     for kern in grid["kernels"]:
         for C in grid["C"]:
             for g in grid["gamma"]:
                 j = map_keys.index((kern, None if kern == "linear" else g))
-                vals = [per_slot[i] for i, s in enumerate(slots) if s.map_index == j and s.C == C and s.holdout >= 0]
+                vals = [per_slot[i] for i, s in enumerate(slots) if s.map_index == j and s.C == C]
                 mean = float(np.mean(vals))
                 rows.append([kern, C, g, mean, False])
                 if mean > best_score + 1e-12:
-                    best_score, best = mean, (j, C, len(rows) - 1)
-    rows[best[2]][4] = True
-    best_slot = next(i for i, s in enumerate(slots) if s.map_index == best[0] and s.C == best[1] and s.holdout < 0 and not s.weighted)
-    return SvmFit(ts, model, [tuple(r) for r in rows], best_slot, baseline_slot, best_score)
+                    best_score, best = mean, len(rows) - 1
+    rows[best][4] = True
+    kernel, cost, gamma = rows[best][:3]
+    classifier = PairwiseSvmClassifier(kernel=kernel, cost=cost, gamma=gamma, standardize=standardize, folds=grid["folds"] if calibrate else 0, width=d.n_binary)
+    return SvmFit(ts, [tuple(r) for r in rows], classifier.fit(train), best_score)
 
 
-def svm_predictions(fit: SvmFit, rows: DataFrame, slot: int, keep: list[str]) -> DataFrame:
-    scored = svm.score(rows, fit.model, slot, keep)
-    names = F.lit(fit.ts.classes).cast("array<string>")
-    return scored.withColumn("predicted_pathology", F.element_at(names, argmax("class_scores") + 1))
+def held_out_predictions(ts: TrainingSet, classifier: PairwiseSvmClassifier) -> DataFrame:
+    """Fit on the training rows; the held-out records with ``class_scores`` and ``predicted_pathology``."""
+    model = classifier.fit(ts.train, {classifier.width: ts.design.n_binary})
+    return model.transform(ts.test.select("PATIENT", "PATHOLOGY", "idx", "num"))
+
+
+def _kept(ts: TrainingSet, out: DataFrame) -> DataFrame:
+    """The rows, computed before the training rows are released."""
+    out = out.persist()
+    out.count()
+    ts.release()
+    return out
 
 
 def _accuracy_of(pred: DataFrame) -> float:
@@ -433,7 +404,7 @@ def _accuracy_of(pred: DataFrame) -> float:
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 5-fold validation weighted F1 of each (kernel, C, gamma) setting; the best is refit."""
-    fit = fit_svm_grid(spark, data_dir, GRID_A, "clinical", 2, standardize=True, baseline_weighted=False)
+    fit = fit_svm_grid(spark, data_dir, GRID_A, "clinical", 2, standardize=True)
     fit.ts.release()
     return spark.createDataFrame(fit.grid_rows, "kernel string, C double, gamma string, mean_score double, best boolean")
 
@@ -441,61 +412,26 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of a linear soft-margin SVM (C=1) on standardized clinical features."""
     ts = training_set(spark, data_dir, "clinical", 2)
-    d = ts.design
-    inputs = svm.SvmInputs(d.n_binary, len(d.numeric))
-    inputs.mean, inputs.scale = neural.moments(ts.train, d.n_binary, len(d.numeric))
-    model = svm.fit_stacked(ts.train, svm.StackedSvm(inputs, [svm.KernelMap("linear")], [svm.ModelSlot(0, 1.0)], len(ts.classes)))
-    fit = SvmFit(ts, model, [], 0, 0, 0.0)
-    out = svm_predictions(fit, ts.test, 0, ["PATIENT", "PATHOLOGY"]).select("PATIENT", "PATHOLOGY", "predicted_pathology").persist()
-    out.count()
-    ts.release()
-    return out
+    return _kept(ts, held_out_predictions(ts, PairwiseSvmClassifier(kernel="linear")).select("PATIENT", "PATHOLOGY", "predicted_pathology"))
 
 
 def train_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of an RBF SVM (C=1, balanced class weights) and a polynomial SVM (C=1)."""
     ts = training_set(spark, data_dir, "clinical", 2)
-    d = ts.design
-    inputs = svm.SvmInputs(d.n_binary, len(d.numeric))
-    inputs.mean, inputs.scale = neural.moments(ts.train, d.n_binary, len(d.numeric))
-    g = svm.gamma_values(ts.train, inputs)["scale"]
-    land = svm.sample_landmarks(ts.train, inputs, LANDMARKS, 42)
-    maps = [svm.nystrom("rbf", g, land), svm.nystrom("poly", g, land)]
-    slots = [svm.ModelSlot(0, 1.0, -1, weighted=True), svm.ModelSlot(1, 1.0, -1)]
-    model = svm.fit_stacked(ts.train, svm.StackedSvm(inputs, maps, slots, len(ts.classes)))
-    fit = SvmFit(ts, model, [], 0, 0, 0.0)
-    parts = [svm_predictions(fit, ts.test, i, ["PATIENT", "PATHOLOGY"]).select(
-        F.lit(k).alias("kernel"), "PATIENT", "PATHOLOGY", "predicted_pathology") for i, k in enumerate(("rbf", "poly"))]
-    out = parts[0].unionByName(parts[1]).persist()
-    out.count()
-    ts.release()
-    return out
+    parts = [held_out_predictions(ts, PairwiseSvmClassifier(kernel=kernel, weighted=kernel == "rbf")).select(
+        F.lit(kernel).alias("kernel"), "PATIENT", "PATHOLOGY", "predicted_pathology") for kernel in ("rbf", "poly")]
+    return _kept(ts, parts[0].unionByName(parts[1]))
 
 
 def calibrate_svm(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Calibrated class probabilities of an RBF SVM: the three most probable classes per held-out record.
-
-    The calibration sees only margins of models that did not train on the row:
-    one model for each fold, fitted in the same passes as the final one.
-    """
-    ts = training_set(spark, data_dir, "clinical", 2, folds=folds)
-    d = ts.design
-    inputs = svm.SvmInputs(d.n_binary, len(d.numeric))
-    inputs.mean, inputs.scale = neural.moments(ts.train, d.n_binary, len(d.numeric))
-    g = svm.gamma_values(ts.train, inputs)["scale"]
-    land = svm.sample_landmarks(ts.train, inputs, LANDMARKS, 42)
-    slots = [svm.ModelSlot(0, 1.0), *(svm.ModelSlot(0, 1.0, f) for f in range(folds))]
-    model = svm.fit_stacked(ts.train, svm.StackedSvm(inputs, [svm.nystrom("rbf", g, land)], slots, len(ts.classes)))
-    svm.fit_temperature(ts.train, model, 0, fold_slots={f: f + 1 for f in range(folds)})
-    scored = svm.score(ts.test, model, 0, ["PATIENT", "PATHOLOGY"], probabilities=True)
+    """Calibrated class probabilities of an RBF SVM: the three most probable classes per held-out record."""
+    ts = training_set(spark, data_dir, "clinical", 2)
+    scored = held_out_predictions(ts, PairwiseSvmClassifier(folds=folds))
     names = F.lit(ts.classes).cast("array<string>")
-    out = scored.select("PATIENT", "PATHOLOGY", F.posexplode(top_k("class_scores", 3)).alias("pos", "t")).select(
+    return _kept(ts, scored.select("PATIENT", "PATHOLOGY", F.posexplode(top_k("class_scores", 3)).alias("pos", "t")).select(
         "PATIENT", "PATHOLOGY", (F.col("pos") + 1).cast("int").alias("rank"),
         F.element_at(names, F.col("t.idx") + 1).alias("ranked_pathology"), F.col("t.score").alias("probability"),
-    ).persist()
-    out.count()
-    ts.release()
-    return out
+    ))
 
 
 def prevalence_lookup(ts: TrainingSet, threshold: float = 0.30) -> DataFrame:
@@ -519,35 +455,22 @@ def _ranked_recommendations(scored: DataFrame, classes: list[str], lookup: DataF
     )
 
 
-def fit_tuned_svm(spark: SparkSession, data_dir: str) -> tuple[SvmFit, DataFrame, str]:
-    """Grid A on z-scored clinical features, calibrated, with its plan lookup; saved."""
-    fit = fit_svm_grid(spark, data_dir, GRID_A, "clinical", 2, standardize=True, baseline_weighted=False)
-    best = fit.model.slots[fit.best_slot]
-    fold_slots = {s.holdout: i for i, s in enumerate(fit.model.slots)
-                  if s.map_index == best.map_index and s.C == best.C and s.holdout >= 0 and not s.weighted}
-    svm.fit_temperature(fit.ts.train, fit.model, fit.best_slot, fold_slots=fold_slots)
-    lookup = prevalence_lookup(fit.ts).persist()
-    out = new_run_dir(spark, "tuned_svm")
-    d = fit.ts.design
-    persist.save_names(spark, d.names, f"{out}/features")
-    persist.save_names(spark, fit.ts.classes, f"{out}/labels")
-    persist.save_stats(spark, d.stats.to_rows("min_max") + [("z", n, float(m), float(s)) for n, m, s in
-                       zip(d.names, fit.model.inputs.mean, fit.model.inputs.scale)], f"{out}/stats")
-    persist.save_lookup(lookup, f"{out}/lookup")
-    persist.save_params(spark, {"W": fit.model.weights[fit.best_slot]},
-                        {"kernel": fit.model.maps[fit.model.slots[fit.best_slot].map_index].kind,
-                         "C": fit.model.slots[fit.best_slot].C,
-                         "temperature": fit.model.temperature[fit.best_slot]}, f"{out}/params")
-    spark.createDataFrame(fit.grid_rows, "kernel string, C double, gamma string, mean_score double, best boolean") \
-        .coalesce(1).write.parquet(f"{out}/grid")
-    return fit, lookup, out
-
+def train_tuned_svm(spark: SparkSession, data_dir: str) -> str:
+    """Tune, calibrate and save a classifier of clinical features; returns its folder.
 
-def tune_svm_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top three pathologies (calibrated confidence) and their prevalence plans for each held-out record."""
-    fit, lookup, out = fit_tuned_svm(spark, data_dir)
-    scored = svm.score(fit.ts.test, fit.model, fit.best_slot, ["PATIENT", "PATHOLOGY", "CAREPLAN_LIST"], probabilities=True)
-    recs = _ranked_recommendations(scored, fit.ts.classes, lookup, ["PATIENT", "PATHOLOGY", "CAREPLAN_LIST"]).persist()
+    Beside the model lie its plan lookup, the grid's scores, and the held-out
+    recommendations with their evaluation.
+    """
+    fit = fit_svm_grid(spark, data_dir, GRID_A, "clinical", 2, standardize=True, calibrate=True)
+    folder = new_run_dir(spark, "tuned_svm")
+    save_model(spark, folder, fit.ts, fit.model)
+    spark.createDataFrame(fit.grid_rows, "kernel string, C double, gamma string, mean_score double, best boolean") \
+        .coalesce(1).write.parquet(f"{folder}/grid")
+    scored = fit.model.transform(fit.ts.test.select("PATIENT", "PATHOLOGY", "CAREPLAN_LIST", "idx", "num"))
+    lookup = spark.read.parquet(f"{folder}/lookup")
+    _ranked_recommendations(scored, fit.model.classes, lookup, ["PATIENT", "PATHOLOGY", "CAREPLAN_LIST"]).write.parquet(f"{folder}/recommendations")
+    fit.ts.release()
+    recs = spark.read.parquet(f"{folder}/recommendations")
     first = recs.where(F.col("rank") == 1).select(
         F.col("PATHOLOGY").alias("label"), F.col("ranked_pathology").alias("prediction"),
         F.col("CAREPLAN_LIST").alias("true_plans"), F.col("careplans").alias("pred_plans"))
@@ -561,11 +484,14 @@ def tune_svm_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
         float(metrics.sample_f1(first).first()["sample_f1"]),
     )]
     spark.createDataFrame(summary, "accuracy double, weighted_f1 double, top3_accuracy double, recommendation_f1 double") \
-        .coalesce(1).write.parquet(f"{out}/evaluation")
-    result = recs.select("PATIENT", "PATHOLOGY", "rank", "ranked_pathology", "confidence", "careplans")
-    result.count()
-    fit.ts.release()
-    return result
+        .coalesce(1).write.parquet(f"{folder}/evaluation")
+    return folder
+
+
+def tune_svm_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top three pathologies (calibrated confidence) and their prevalence plans for each held-out record."""
+    folder = register(spark, data_dir, "tuned_svm", train_tuned_svm(spark, data_dir))
+    return spark.read.parquet(f"{folder}/recommendations").select("PATIENT", "PATHOLOGY", "rank", "ranked_pathology", "confidence", "careplans")
 
 
 def svm_request_rows(requests: DataFrame, design: feat.FeatureDesign) -> DataFrame:
@@ -591,42 +517,45 @@ def svm_request_rows(requests: DataFrame, design: feat.FeatureDesign) -> DataFra
 
 
 def score_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each new case: top three pathologies of the tuned SVM with confidence and lookup plans."""
-    fit, lookup, _ = fit_tuned_svm(spark, data_dir)
-    rows = svm_request_rows(read_table(spark, data_dir, "scoring_requests"), fit.ts.design)
-    scored = svm.score(rows, fit.model, fit.best_slot, ["request_id", "unknown_symptoms"], probabilities=True)
-    recs = _ranked_recommendations(scored, fit.ts.classes, lookup, ["request_id", "unknown_symptoms"])
-    out = recs.select("request_id", "rank", F.col("ranked_pathology").alias("pathology"), "confidence", "careplans",
-                      "unknown_symptoms").persist()
-    out.count()
+    """For each new case: top three pathologies of the saved tuned SVM with confidence and lookup plans."""
+    folder = newest(spark, data_dir, "tuned_svm", train_tuned_svm)
+    design, model = load_model(spark, folder)
+    scored = model.transform(svm_request_rows(read_table(spark, data_dir, "scoring_requests"), design))
+    recs = _ranked_recommendations(scored, model.classes, spark.read.parquet(f"{folder}/lookup"), ["request_id", "unknown_symptoms"])
+    return recs.select("request_id", "rank", F.col("ranked_pathology").alias("pathology"), "confidence", "careplans", "unknown_symptoms")
+
+
+def train_plain_svm(spark: SparkSession, data_dir: str) -> str:
+    """Tune and save a classifier without probabilities; returns its folder, with held-out predictions and accuracies.
+
+    It uses the by-exclusion features (plan flags included) and classes of three records or more.
+    """
+    fit = fit_svm_grid(spark, data_dir, GRID_B, "by_exclusion", 3, standardize=False)
+    folder = new_run_dir(spark, "plain_svm")
+    save_model(spark, folder, fit.ts, fit.model)
+    base = _accuracy_of(held_out_predictions(fit.ts, PairwiseSvmClassifier(weighted=True, standardize=False)))
+    fit.model.transform(fit.ts.test.select("PATIENT", "PATHOLOGY", "idx", "num")).drop("class_scores").write.parquet(f"{folder}/predictions")
     fit.ts.release()
-    return out
+    pred = spark.read.parquet(f"{folder}/predictions")
+    spark.createDataFrame([(float(base), float(_accuracy_of(pred)), float(fit.cv_best))],
+                          "baseline_accuracy double, tuned_accuracy double, cv_accuracy double").coalesce(1).write.parquet(f"{folder}/accuracy")
+    ev = pred.select(F.col("PATHOLOGY").alias("label"), F.col("predicted_pathology").alias("prediction"))
+    metrics.classification_report(ev).coalesce(1).write.parquet(f"{folder}/report")
+    return folder
 
 
-def fit_plain_svm(spark: SparkSession, data_dir: str) -> SvmFit:
-    """Grid B on the by-exclusion features (plan flags included), classes of 3+ records."""
-    return fit_svm_grid(spark, data_dir, GRID_B, "by_exclusion", 3, standardize=False, baseline_weighted=True)
+def with_frequent_plans(spark: SparkSession, data_dir: str, predicted: DataFrame, pathology: str) -> DataFrame:
+    """Predictions with the three plans most often seen with the predicted pathology."""
+    _, ranked, fallback = frequency_parts(spark, data_dir)
+    plans = rec.recommend_by_frequency(predicted.select(F.col(pathology).alias("pathology")).distinct(), ranked, fallback)
+    return predicted.join(plans.select(F.col("pathology").alias(pathology), "careplans"), pathology, "left")
 
 
 def train_plain_svm_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out predictions of the tuned plain SVM, each with its three most frequent plans."""
-    fit = fit_plain_svm(spark, data_dir)
-    test = fit.ts.test
-    pred = svm_predictions(fit, test, fit.best_slot, ["PATIENT", "PATHOLOGY"]).select("PATIENT", "PATHOLOGY", "predicted_pathology")
-    base = svm_predictions(fit, test, fit.baseline_slot, ["PATIENT", "PATHOLOGY"])
-    out_dir = new_run_dir(spark, "plain_svm")
-    ev = pred.select(F.col("PATHOLOGY").alias("label"), F.col("predicted_pathology").alias("prediction"))
-    spark.createDataFrame([(float(_accuracy_of(base)), float(metrics.accuracy(ev).first()["accuracy"]), float(fit.cv_best))],
-                          "baseline_accuracy double, tuned_accuracy double, cv_accuracy double").coalesce(1).write.parquet(f"{out_dir}/accuracy")
-    metrics.classification_report(ev).coalesce(1).write.parquet(f"{out_dir}/report")
-    _, ranked, fallback = frequency_parts(spark, data_dir)
-    paths = pred.select(F.col("predicted_pathology").alias("pathology")).distinct()
-    plans = rec.recommend_by_frequency(paths, ranked, fallback).withColumnRenamed("pathology", "predicted_pathology")
-    out = pred.join(plans.select("predicted_pathology", "careplans"), "predicted_pathology", "left").select(
-        "PATIENT", "PATHOLOGY", "predicted_pathology", "careplans").persist()
-    out.count()
-    fit.ts.release()
-    return out
+    """Held-out predictions of a newly tuned plain SVM, each with its three most frequent plans."""
+    folder = register(spark, data_dir, "plain_svm", train_plain_svm(spark, data_dir))
+    pred = spark.read.parquet(f"{folder}/predictions")
+    return with_frequent_plans(spark, data_dir, pred, "predicted_pathology").select("PATIENT", "PATHOLOGY", "predicted_pathology", "careplans")
 
 
 def frequency_parts(spark: SparkSession, data_dir: str):
@@ -644,24 +573,12 @@ def plain_request_rows(requests: DataFrame, design: feat.FeatureDesign) -> DataF
 
 
 def predict_pathology(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scoring request's pathology from the saved tuned plain SVM."""
-    fit = fit_plain_svm(spark, data_dir)
-    rows = plain_request_rows(read_table(spark, data_dir, "scoring_requests"), fit.ts.design)
-    out = svm_predictions(fit, rows, fit.best_slot, ["request_id"]).select(
-        "request_id", F.col("predicted_pathology").alias("pathology")).persist()
-    out.count()
-    fit.ts.release()
-    return out
+    """Each scoring request's pathology from the saved plain SVM."""
+    design, model = load_model(spark, newest(spark, data_dir, "plain_svm", train_plain_svm))
+    scored = model.transform(plain_request_rows(read_table(spark, data_dir, "scoring_requests"), design))
+    return scored.select("request_id", F.col("predicted_pathology").alias("pathology"))
 
 
 def predict_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's predicted pathology with its three most frequent plans."""
-    fit = fit_plain_svm(spark, data_dir)
-    rows = plain_request_rows(read_table(spark, data_dir, "scoring_requests"), fit.ts.design)
-    pred = svm_predictions(fit, rows, fit.best_slot, ["request_id"]).select("request_id", F.col("predicted_pathology").alias("pathology"))
-    _, ranked, fallback = frequency_parts(spark, data_dir)
-    plans = rec.recommend_by_frequency(pred.select("pathology").distinct(), ranked, fallback)
-    out = pred.join(plans.select("pathology", "careplans"), "pathology", "left").persist()
-    out.count()
-    fit.ts.release()
-    return out.select("request_id", "pathology", "careplans")
+    return with_frequent_plans(spark, data_dir, predict_pathology(spark, data_dir), "pathology").select("request_id", "pathology", "careplans")
