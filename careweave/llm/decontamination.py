@@ -44,33 +44,37 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, width: int = 10) -> Dat
     An item of fewer than ``width`` words, but not none, is one window. Rows of
     ``docs`` with the same or no id are reported each for itself.
     """
-    spark = docs.sparkSession
-    path = new_run_dir(spark, "windows")
-    docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/texts")
-    texts = spark.read.parquet(f"{path}/texts").select("row", "doc_id", words_of(F.col("text")).alias("words"))
     windows = item_windows(items, width)
     vocabulary = windows.select(F.explode("window").alias("word")).distinct()
+    texts = docs.select(F.col("doc_id"), words_of(F.col("text")).alias("words"))
     # Outer explodes: for others Spark adds a filter that splits every text once more.
     counts = texts.select(F.explode_outer("words").alias("word")).join(_small(vocabulary), "word").groupBy("word").count()
     # Rarest word of each window; words that no document has come first and match nothing.
     places = windows.select("window", "items", F.posexplode("window").alias("at", "word")).join(counts, "word", "left")
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "word", "at")).alias("rarest")
     prefixes = places.groupBy("window").agg(rarest, F.first("items").alias("items")).where("rarest.count > 0")
-    prefixes.select(F.col("rarest.word").alias("word"), F.col("rarest.at").alias("shift"), "window", "items").write.parquet(f"{path}/prefixes")
-    prefixes = _small(spark.read.parquet(f"{path}/prefixes"))
-    # Single words meet the windows; the texts themselves only meet what was found for them.
-    found = texts.select("row", F.posexplode_outer("words").alias("place", "word")).join(prefixes, "word").where("place >= shift")
-    found = found.groupBy(F.col("row").alias("of")).agg(F.collect_list(F.struct((F.col("place") - F.col("shift")).alias("start"), "window", "items")).alias("found"))
-    checked = texts.join(found, F.col("row") == F.col("of"), "left").select(
-        "doc_id", F.size("words").cast("long").alias("n_words"),
-        F.expr("filter(coalesce(found, array()), f -> slice(words, f.start + 1, size(f.window)) = f.window)").alias("found"),
-    )
-    hits = checked.select(
-        "doc_id", "n_words", F.expr("array_sort(array_distinct(transform(found, f -> struct(f.start as start, f.start + size(f.window) as end))))").alias("hits"),
-        F.expr("array_sort(array_distinct(flatten(found.items)))").alias("items"),
+    prefixes = prefixes.select(F.col("rarest.word").alias("word"), F.col("rarest.at").alias("shift"), "window", "items")
+    # Every document ends in an empty word that meets this row, so that one without hits is reported too.
+    marker = docs.sparkSession.range(1).select(F.lit("").alias("word"), F.lit(0).alias("shift"), F.expr("cast(array() as array<string>)").alias("window"), F.expr("cast(array() as array<string>)").alias("items"))
+    path = new_run_dir(docs.sparkSession, "windows")
+    prefixes.union(marker).write.parquet(path)
+    prefixes = _small(docs.sparkSession.read.parquet(path))
+    marked = texts.withColumn("row", F.monotonically_increasing_id()).withColumn("words", F.concat("words", F.array(F.lit(""))))
+    marked = marked.select("row", "doc_id", F.size("words").alias("end"), "words", F.posexplode_outer("words").alias("place", "word"))
+    # Only the words around a place go through the join, never the whole text for each word.
+    begin = F.greatest(F.col("place") - (width - 1), F.lit(0))
+    near = marked.select("row", "doc_id", "end", "place", "word", begin.alias("begin"), F.slice("words", begin + 1, F.lit(2 * width - 1)).alias("near"))
+    found = near.join(prefixes, "word").withColumn("start", F.col("place") - F.col("shift"))
+    same = F.slice("near", F.greatest(F.col("start") - F.col("begin"), F.lit(0)) + 1, F.size("window")) == F.col("window")
+    found = found.where((F.col("start") >= 0) & same)
+    hit = F.struct("start", (F.col("start") + F.size("window")).alias("end")).alias("hit")
+    found = found.select("row", "doc_id", (F.col("end") - 1).alias("n_words"), hit, "items")
+    grouped = found.groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"), F.first("n_words").cast("long").alias("n_words"),
+        F.array_sort(F.collect_set("hit")).alias("hits"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
     covered = F.expr(
         "aggregate(hits, named_struct('n', 0L, 'until', 0), (a, h) -> named_struct("
         "'n', a.n + greatest(h.end - greatest(h.start, a.until), 0), 'until', greatest(a.until, h.end))).n"
     )
-    return hits.select("doc_id", "n_words", covered.alias("n_hit"), "items")
+    return grouped.select("doc_id", "n_words", covered.alias("n_hit"), "items")
