@@ -29,6 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careweave.llm.shuffle_files import shuffles_dropped_after_use
 from careweave.llm.textarrays import Substrings, chunks, list_array, mix, text_bytes
 from careweave.session import new_run_dir
 
@@ -267,8 +268,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, as_text: bool = False, lev
     def indexed(rows: DataFrame, keyed: Keyed, anchored: bool) -> DataFrame:
         """Repeats (and, if anchored, stretches asked for) by document, written to the shared folder."""
         path = new_run_dir(spark, "repeats")
-        index = rows.sortWithinPartitions("doc_id").mapInArrow(partial(_index, keyed=keyed, parts=parts, anchored=anchored, level_keys=level_keys), INDEX)
-        index.repartition(parts, "part").mapInArrow(partial(_join_levels, anchored=anchored), FOUND).write.parquet(path)
+        with shuffles_dropped_after_use(spark):
+            index = rows.sortWithinPartitions("doc_id").mapInArrow(partial(_index, keyed=keyed, parts=parts, anchored=anchored, level_keys=level_keys), INDEX)
+            index.repartition(parts, "part").mapInArrow(partial(_join_levels, anchored=anchored), FOUND).write.parquet(path)
         return spark.read.parquet(path)
 
     def gathered(found: DataFrame, name: str) -> DataFrame:
