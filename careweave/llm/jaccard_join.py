@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careweave.llm.components import connected_components
-from careweave.llm.textarrays import BASE, chunks, list_array, mix, shingles, sorted_groups, word_hashes
+from careweave.llm.textarrays import BASE, SMALL_CHUNK_BYTES, chunks, list_array, mix, shingles, sorted_groups, word_hashes
 from careweave.session import new_run_dir
 
 HASHES = 96
@@ -47,7 +47,7 @@ def set_identity(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """For each text with words: its set's identity and its minimum hashes as bytes."""
     seeds = mix(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
-    for batch in chunks(batches):
+    for batch in chunks(batches, limit=SMALL_CHUNK_BYTES):
         sets, offsets = shingles(*word_hashes(batch.column("text")), width)
         some = np.flatnonzero(np.diff(offsets))
         if not len(some):
@@ -155,7 +155,7 @@ def candidate_links(sets: DataFrame, threshold: float, recall: float, bucket: in
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches):
+    for batch in chunks(batches, limit=SMALL_CHUNK_BYTES):
         sets, offsets = shingles(*word_hashes(batch.column("text")), width)
         some = np.flatnonzero(np.diff(offsets))
         if not len(some):

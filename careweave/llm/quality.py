@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careweave.llm.textarrays import chunks, row_numbers, text_bytes, word_hashes
+from careweave.llm.textarrays import SMALL_CHUNK_BYTES, chunks, row_numbers, text_bytes, word_hashes
 
 FEATURES = (
     "log_bytes", "capitals", "digits", "signs", "spaces", "lines", "beyond_ascii", "commonest_sign",
@@ -162,7 +162,7 @@ def fit_quality(values: np.ndarray, labels: np.ndarray, bins: int = 32, rounds:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches):
+    for batch in chunks(batches, limit=SMALL_CHUNK_BYTES):
         found = features(batch.column("text"))
         lists = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), len(FEATURES)).cast(pa.list_(pa.float64()))
         yield pa.RecordBatch.from_arrays([batch.column("label"), lists], names=["label", "features"])
@@ -177,7 +177,7 @@ def train_quality(sample: DataFrame) -> AdditiveModel:
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: AdditiveModel) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches):
+    for batch in chunks(batches, limit=SMALL_CHUNK_BYTES):
         yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(model.score(features(batch.column("text"))))], names=["row", "score"])
 
 

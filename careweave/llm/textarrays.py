@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 BASE = 0x9E3779B97F4A7C15
 MODULUS = 1 << 64
 CHUNK_BYTES = 1 << 21
+SMALL_CHUNK_BYTES = 1 << 19  # for work that needs many times the text in memory
 
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
