@@ -65,3 +65,13 @@ def test_many_files_write_the_merged_table_once(spark, small_dir, tmp_path):
         assert len(list((tmp_path / "table").glob("v=*"))) == len(job.committed()) == runs
         assert merged.count() == plans.select("Id").distinct().count()
     assert merged.exceptAll(plans).isEmpty()
+
+
+def test_records_are_rebuilt_once_for_many_files(spark, small_dir, tmp_path):
+    for table in ("symptoms", "careplans"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(4).write.parquet(f"{tmp_path}/in/{table}.parquet")
+    job = RecordStream(spark, read_table(spark, small_dir, "patients"), f"{tmp_path}/state")
+    for table in ("symptoms", "careplans"):
+        job.run(f"{tmp_path}/in", table, f"{tmp_path}/checkpoints/{table}")
+    assert len(job.commits()) == 8 and len(list((tmp_path / "state" / "records").glob("v=*"))) == 2
+    assert job.records().count() == load_preparation(spark, small_dir).complete.count() > 0
