@@ -81,3 +81,21 @@ def test_saved_network_scores_equal(spark, small_dir):
     out = training.persist_model(spark, small_dir)
     kinds = {r.kind for r in out.collect()}
     assert kinds == {"feature", "label"}
+
+
+def test_stacked_fit_reaches_the_optimum_in_few_passes(spark):
+    """Inputs of very different sizes; at the optimum, the objective has no slope."""
+    rng = np.random.default_rng(7)
+    rows = [([], [float(v) for v in rng.normal(size=2) * (1.0, 50.0) + (i % 3, 0.0)], i % 3, 1.0 + i % 2, i % 4) for i in range(600)]
+    df = spark.createDataFrame(rows, "idx array<int>, num array<double>, y int, w double, fold int").cache()
+    slots = [svm.ModelSlot(0, 1.0), svm.ModelSlot(0, 10.0, 2), svm.ModelSlot(0, 1.0, 1, weighted=True)]
+    model = svm.fit_stacked(df, svm.StackedSvm(svm.SvmInputs(0, 2), [svm.KernelMap("linear")], slots, 3), tolerance=1e-7, most=60)
+    assert model.settled
+    x = np.array([[*r[1], 1.0] for r in rows])
+    y, w, fold = (np.array([r[k] for r in rows]) for k in (2, 3, 4))
+    signs = np.where(y[:, None] == np.arange(3), 1.0, -1.0)
+    for slot, found in zip(slots, model.weights, strict=True):
+        counts = (fold != slot.holdout) * (w if slot.weighted else 1.0)
+        pull = 2 * x.T @ (np.maximum(0, 1 - signs * (x @ found)) * signs * counts[:, None])
+        slope = np.vstack([found[:-1] / slot.C, np.zeros((1, 3))]) - pull
+        assert np.abs(slope / np.sqrt((x * x).sum(axis=0))[:, None]).max() < 0.1
