@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from careweave.models.pairwise import ascend, couple, fit_pairwise, fit_sigmoid, score_pairwise
+from careweave.models.pairwise import ascend, couple, fit_pairwise, fit_sigmoid, linear_start, score_pairwise, without_rows
 from careweave.models.stages import PairwiseSvmClassifier, RecordEncoder
 from careweave.models.svm import KernelMap, SvmInputs
 
@@ -28,6 +28,26 @@ def test_dual_weights_are_optimal():
     assert ascend(kernel, np.ones(60), most)[1] == 1.0 and ascend(kernel, -np.ones(60), most)[1] == -1.0  # one class only
 
 
+def test_linear_start_is_close_to_the_optimum():
+    """Classes that overlap, and a high cost: moving two weights at a time alone takes thousands of steps."""
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(300, 8))
+    signs = np.where(x[:, 0] + draw.normal(size=300) > 0, 1.0, -1.0)
+    kernel, most = x @ x.T, np.where(np.arange(300) < 20, 0.0, 50.0)  # the first rows are left out
+    value = lambda a: a.sum() - (a * signs) @ kernel @ (a * signs) / 2
+    start = linear_start(x, signs, most)
+    assert ((start >= 0) & (start <= most)).all() and abs(start @ signs) < 1e-6
+    best = value(ascend(kernel, signs, most)[0])
+    assert value(start) > 0.999 * best
+    assert value(ascend(kernel, signs, most, start=start)[0]) == pytest.approx(best, rel=1e-5)
+
+
+def test_weights_without_some_rows_keep_equal_sums():
+    a, signs, out = np.array([2.0, 1.0, 1.0, 2.0]), np.array([1.0, 1.0, -1.0, -1.0]), np.array([False, True, False, False])
+    kept = without_rows(a, signs, np.array([0.5, 1.0, -3.0, -1.0]), out)
+    assert kept.tolist() == [2.0, 0.0, 0.0, 2.0]  # the third row is farthest on its own side
+
+
 def test_sigmoid_has_the_least_loss():
     draw = np.random.default_rng(4)
     scores = draw.normal(size=400) * 3
