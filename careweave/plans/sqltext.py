@@ -7,7 +7,10 @@ linking written as plain SQL over the raw tables.
 from __future__ import annotations
 
 from careweave.functions.parse import LIST_ITEM_PATTERN, LIST_LITERAL_PATTERN, NUMBER_PATTERN, INTEGER_PATTERN
-from careweave.functions.text import MISSING_SPELLINGS, ROUTINE_KEYWORDS, STRIP_PATTERN
+from careweave.functions.text import MISSING_SPELLINGS, ROUTINE_KEYWORDS
+
+_SPACE = r"[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+STRIP_PATTERN = rf"^{_SPACE}+|{_SPACE}+\z"
 
 
 def lit(text: str) -> str:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from careweave.functions.parse import parse_symptoms, to_number
-from careweave.functions.text import clean_id, clean_text, strip_ws
+from careweave.functions.text import WHITE_SPACE, clean_id, clean_text, strip_ws
 
 PARSE_CASES = [
     (None, []),
@@ -43,6 +43,15 @@ def test_strip_and_ids(spark):
     assert twice == once
 
 
+def test_every_white_space_character_is_stripped(spark):
+    """Of cells and of the pieces between delimiters, without a search through the text for patterns."""
+    assert sorted(WHITE_SPACE) == [chr(i) for i in range(0x110000) if chr(i).isspace()]
+    df = spark.createDataFrame([(f"{c}A{c}b{c};{c}d{c}",) for c in WHITE_SPACE], "c string")
+    found = df.select("c", strip_ws("c").alias("stripped"), parse_symptoms("c").alias("tokens"))
+    assert all(r.stripped == r.c.strip() and r.tokens == [t.strip().lower() for t in r.c.split(";")] for r in found.collect())
+    assert "regexp_replace" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_clean_text(spark):
     df = spark.createDataFrame([(" Asthma ",), (None,), (" NaN ",), ("Sjögren-like",)], "c string")
     assert [r[0] for r in df.select(clean_text("c", "")).collect()] == ["asthma", "", "", "sjögren-like"]
