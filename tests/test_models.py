@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from careweave.models import neural, svm
-from careweave.models.engine import partition_sums
+from careweave.models.engine import Adam, Flat, partition_sums
 
 
 def test_network_gradient_matches_finite_differences():
@@ -26,6 +26,23 @@ def test_network_gradient_matches_finite_differences():
         assert num == pytest.approx(g[k][idx], rel=1e-3, abs=1e-6)
 
 
+def test_batches_follow_the_textbook_steps():
+    """Steps in place against Adam written out with running means, on the same batches."""
+    spec = neural.NetSpec(5, 0, (6, 4), 3, 2, dropout=0.0)
+    flat, draw = Flat(spec.shapes()), np.random.default_rng(8)
+    x, y, plans = draw.normal(size=(20, 5)), draw.integers(0, 3, 20), (draw.random((20, 2)) > 0.5).astype(float)
+    theta = flat.pack(neural.init_params(spec, 1))
+    expected, m, v = theta.copy(), 0.0, 0.0
+    order = np.random.default_rng(9).permutation(20)
+    for t, rows in enumerate((order[:8], order[8:16], order[16:]), 1):
+        grads = neural.losses_and_grads(spec, flat.unpack(expected), x[rows], y[rows], plans[rows], None)[2]
+        g = flat.pack(grads) / len(rows)
+        m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
+        expected = expected - 0.01 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
+    sums = neural.run_batches(spec, flat, theta, Adam(flat.length, lr=0.01), x, y, plans, 8, np.random.default_rng(9))
+    assert np.allclose(theta, expected, atol=1e-9) and sums[-1] == 3 and sums[0] == pytest.approx(sums[1] + sums[2])
+
+
 def _frame(spark, n=200, parts=1):
     rng = np.random.default_rng(3)
     rows = [([int(i) for i in rng.choice(6, 2, replace=False)], [float(rng.random())], int(rng.integers(0, 3)))
