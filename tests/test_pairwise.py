@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from careweave.models.pairwise import ascend, couple, fit_pairwise, fit_sigmoid, linear_start, score_pairwise, without_rows
+from careweave.models.pairwise import PairwiseSvm, ascend, couple, fit_pairwise, fit_sigmoid, linear_start, score_pairwise, without_rows
 from careweave.models.stages import PairwiseSvmClassifier, RecordEncoder
 from careweave.models.svm import KernelMap, SvmInputs
 
@@ -74,6 +74,29 @@ def _rings(spark, n=360, noise=(0.25, 0.25, 0.25)):
     return rows, spark.createDataFrame(rows, "PATIENT string, PATHOLOGY string, idx array<int>, num array<double>, y int, w double, fold int")
 
 
+@pytest.mark.parametrize("kind", ["linear", "rbf", "poly"])
+def test_scores_hold_the_kernel_of_one_class_at_a_time(kind):
+    seen = []
+
+    class Watched(KernelMap):
+        def kernel(self, x, l):
+            seen.append(len(l))
+            return super().kernel(x, l)
+
+    draw = np.random.default_rng(7)
+    owners, vectors, weights = np.repeat(np.arange(3), [4, 5, 6]), draw.normal(size=(15, 4)), draw.normal(size=(15, 3))
+    biases = np.array([[0.0, 0.3, -0.2], [-0.3, 0.0, 0.1], [0.2, -0.1, 0.0]])
+    model = PairwiseSvm(SvmInputs(4, 0), Watched(kind, 0.4), vectors, owners, weights, biases, np.ones((3, 3)), np.zeros((3, 3)))
+    x = draw.normal(size=(8, 4))
+    found = model.decisions(x)
+    assert max(seen, default=0) <= 6
+    inner = x @ vectors.T
+    near = {"linear": inner, "rbf": np.exp(-0.4 * ((x[:, None] - vectors) ** 2).sum(axis=2)), "poly": (0.4 * inner) ** 3}[kind]
+    for i, j in ((0, 1), (0, 2), (1, 2)):
+        expected = near[:, owners == i] @ weights[owners == i, j] - near[:, owners == j] @ weights[owners == j, i] + biases[i, j]
+        assert found[:, i, j] == pytest.approx(expected) and found[:, j, i] == pytest.approx(-expected)
+
+
 def test_votes_equal_separate_machines(spark):
     """The same rows, one plain machine for each pair, and a count of its wins."""
     rows, frame = _rings(spark)
