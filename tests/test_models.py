@@ -1,5 +1,7 @@
 """Model invariants: gradients, partition independence, kernels, save and reload."""
 
+import time
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from careweave.models import neural, svm
 from careweave.models.engine import Adam, Flat, partition_sums
+from careweave.sources import persist
 
 
 def test_network_gradient_matches_finite_differences():
@@ -116,3 +119,14 @@ def test_stacked_fit_reaches_the_optimum_in_few_passes(spark):
         pull = 2 * x.T @ (np.maximum(0, 1 - signs * (x @ found)) * signs * counts[:, None])
         slope = np.vstack([found[:-1] / slot.C, np.zeros((1, 3))]) - pull
         assert np.abs(slope / np.sqrt((x * x).sum(axis=0))[:, None]).max() < 0.1
+
+
+def test_large_models_are_saved_in_seconds(spark, tmp_path):
+    arrays = {"weights": np.random.default_rng(5).random((30_000, 180)), "none": np.zeros((0, 3))}
+    persist.save_params(spark, {"b": np.ones(2)}, {}, f"{tmp_path}/first")  # the session's start does not count
+    began = time.monotonic()
+    persist.save_params(spark, arrays, {"kind": "rbf"}, f"{tmp_path}/model")
+    assert time.monotonic() - began < 20
+    again, about = persist.load_params(spark, f"{tmp_path}/model")
+    assert about == {"kind": "rbf"} and again.keys() == arrays.keys()
+    assert all(np.array_equal(again[k], arrays[k]) for k in arrays)
